@@ -1,0 +1,115 @@
+"""Cross-checking reports against reference SQL run in DuckDB.
+
+Each report that has a statement of its result in SQL keeps it in a ``.sql``
+file named after the report, beside the report's module. :func:`run_sql` runs
+such a statement over the raw Parquet tables of a folder, registered as views
+under their table names, and :func:`same_rows` compares two results as
+multisets of rows with a tolerance for floating point.
+"""
+
+import datetime as dt
+import decimal
+import math
+from pathlib import Path
+
+import pandas as pd
+
+TABLES = ("movie_catalog", "movie_reviews", "movie_meta", "rating_log", "rating_events")
+
+_ROOT = Path(__file__).resolve().parent
+
+
+def sql_files() -> dict[str, Path]:
+    """Every reference statement of the package, by report name."""
+    return {p.stem: p for p in sorted(_ROOT.rglob("*.sql"))}
+
+
+def read_sql(name: str) -> str:
+    return sql_files()[name].read_text()
+
+
+def run_sql(sql: str, tables_dir: str) -> pd.DataFrame:
+    """Run ``sql`` in DuckDB over the raw tables stored in ``tables_dir``."""
+    import duckdb
+
+    con = duckdb.connect()
+    try:
+        con.execute("SET TimeZone = 'UTC'")
+        for name in TABLES:
+            path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        return con.execute(sql).df()
+    finally:
+        con.close()
+
+
+def _norm(value):
+    if value is None or value is pd.NA or value is pd.NaT:
+        return None
+    if isinstance(value, float) and math.isnan(value):
+        return None
+    if isinstance(value, decimal.Decimal):
+        return float(value)
+    if isinstance(value, pd.Timestamp):
+        if value is pd.NaT:
+            return None
+        value = value.tz_convert("UTC").tz_localize(None) if value.tzinfo else value
+        return value.to_pydatetime()
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return dt.datetime(value.year, value.month, value.day)
+    if isinstance(value, (list, tuple)) or hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
+        items = value.tolist() if hasattr(value, "tolist") else value
+        if isinstance(items, list):
+            return tuple(_norm(v) for v in items)
+        return _norm(items)
+    if isinstance(value, (bytes, bytearray)):
+        return bytes(value)
+    if hasattr(value, "item"):
+        return _norm(value.item())
+    if value is pd.NaT:
+        return None
+    return value
+
+
+def _rows(df: pd.DataFrame) -> list[tuple]:
+    return [tuple(_norm(v) for v in row) for row in df.itertuples(index=False, name=None)]
+
+
+def _sort_key(row: tuple) -> tuple:
+    key = []
+    for v in row:
+        if v is None:
+            key.append((0, ""))
+        elif isinstance(v, float):
+            key.append((1, round(v, 6)))
+        elif isinstance(v, (int, bool)):
+            key.append((1, float(v)))
+        else:
+            key.append((2, repr(v)))
+    return tuple(key)
+
+
+def _close(a, b, rel: float) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9) -> tuple[bool, str]:
+    """Whether two results hold the same rows, in any order."""
+    if list(actual.columns) != list(expected.columns):
+        return False, f"columns differ: {list(actual.columns)} vs {list(expected.columns)}"
+    a = sorted(_rows(actual), key=_sort_key)
+    b = sorted(_rows(expected), key=_sort_key)
+    if len(a) != len(b):
+        return False, f"row counts differ: {len(a)} vs {len(b)}"
+    for x, y in zip(a, b):
+        if not _close(x, y, rel):
+            return False, f"first difference: {x} vs {y}"
+    return True, ""

@@ -47,12 +47,12 @@ def review_length_stats(reviews: DataFrame, limit: int | None = 1000) -> DataFra
 
 
 def review_movie_stats(reviews: DataFrame) -> DataFrame:
-    """Per review movie: row count, count of non-null ratings and their exact
-    mean (decimal)."""
+    """Per review movie: row count, count of non-null ratings and their mean
+    as a double (an exact integer sum divided once, so correctly rounded)."""
     return reviews.groupBy("movie").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count("rating").alias("num_raters_revs"),
-        exact_mean(F.col("rating")).alias("_mean"),
+        F.avg("rating").alias("_mean"),
     )
 
 
