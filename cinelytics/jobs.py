@@ -323,3 +323,45 @@ def dedupe_rating_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_rating_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_jobs.run_archive_rating_events(spark, RawTables(spark, tables_dir).events_path())
+
+
+# Graphs, models and the report suite -----------------------------------------
+
+
+def rating_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rat.rating_graph_components(RawTables(spark, tables_dir).rating_log)
+
+
+def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cinelytics.config import fresh_dir
+    from cinelytics.plans.models import movie_recommendations as fit
+
+    return fit(RawTables(spark, tables_dir).rating_log, fresh_dir(spark, "models/movie_recommendations"))[0]
+
+
+def review_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cinelytics.config import fresh_dir
+    from cinelytics.plans.models import review_sentiment_model as fit
+
+    return fit(_reviews(RawTables(spark, tables_dir)), fresh_dir(spark, "models/review_sentiment"))[0]
+
+
+def catalog_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cinelytics.config import fresh_dir
+    from cinelytics.plans.models import catalog_rating_model as fit
+
+    return fit(_catalog(RawTables(spark, tables_dir)), fresh_dir(spark, "models/catalog_rating"))[0]
+
+
+def movie_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cinelytics.plans.models import movie_clusters as fit
+
+    return fit(_catalog(RawTables(spark, tables_dir)))
+
+
+def batch_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cinelytics.config import fresh_dir
+    from cinelytics.plans.suite import run_report_suite
+
+    t = RawTables(spark, tables_dir)
+    return run_report_suite(spark, t.catalog, t.reviews, fresh_dir(spark, "report_suite"))
