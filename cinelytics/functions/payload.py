@@ -30,6 +30,33 @@ def to_bigint(text: Column) -> Column:
     return text.try_cast("decimal(38,6)").try_cast("bigint")
 
 
+def parse_payload(value: Column | str) -> Column:
+    """The message value parsed with every field as text (a struct)."""
+    col = F.col(value) if isinstance(value, str) else value
+    return F.from_json(col.cast("string"), EVENT_PAYLOAD_TEXT)
+
+
+_PAYLOAD_TYPES = {f.name: f.dataType.simpleString() for f in META.fields} | {"user_id": "string", "rating": "double"}
+
+
+def typed_payload_field(parsed: Column, name: str) -> Column:
+    """One typed payload column from a :func:`parse_payload` struct."""
+    text = parsed.getField(name)
+    type_name = _PAYLOAD_TYPES[name]
+    if type_name == "double":
+        typed = to_double(text)
+    elif type_name == "bigint":
+        typed = to_bigint(text)
+    else:
+        typed = text
+    return typed.alias(name)
+
+
+def typed_payload_fields(parsed: Column) -> list[Column]:
+    """The 16 typed payload columns from a :func:`parse_payload` struct."""
+    return [typed_payload_field(parsed, name) for name in _PAYLOAD_TYPES]
+
+
 def decode_payload(value: Column | str) -> list[Column]:
     """The 16 typed payload columns of a rating message.
 
@@ -37,22 +64,7 @@ def decode_payload(value: Column | str) -> list[Column]:
     a numeric string, a float or NaN never nulls its neighbours. A value that is
     null or not a complete JSON object gives nulls in every column.
     """
-    col = F.col(value) if isinstance(value, str) else value
-    parsed = F.from_json(col.cast("string"), EVENT_PAYLOAD_TEXT)
-    out = []
-    for field in META.fields + [f for f in EVENT_PAYLOAD_TEXT.fields if f.name in ("user_id", "rating")]:
-        text = parsed.getField(field.name)
-        type_name = field.dataType.simpleString()
-        if field.name == "rating":
-            typed = to_double(text)
-        elif type_name == "bigint":
-            typed = to_bigint(text)
-        elif type_name == "double":
-            typed = to_double(text)
-        else:
-            typed = text
-        out.append(typed.alias(field.name))
-    return out
+    return typed_payload_fields(parse_payload(value))
 
 
 def parse_object_list(text: Column | str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics import schemas
-from cinelytics.functions.payload import decode_payload
+from cinelytics.functions.payload import parse_payload, typed_payload_fields
 from cinelytics.functions.text import movie_from_file_name, parse_review_rating, strip_one_line_break
 from cinelytics.operators.dedupe import keep_greatest
 from cinelytics.sinks.batch import write_partitioned
@@ -143,7 +143,8 @@ def decode_rating_events(envelope: DataFrame) -> DataFrame:
     Works on a batch or a stream. A message whose value is not a complete JSON
     object keeps its row, with every payload column null.
     """
-    return envelope.select("partition", "offset", "timestamp", *decode_payload(F.col("value")))
+    parsed = envelope.select("partition", "offset", "timestamp", parse_payload("value").alias("_p"))
+    return parsed.select("partition", "offset", "timestamp", *typed_payload_fields(F.col("_p")))
 
 
 def run_ingest_catalog(spark: SparkSession, src: str, dst: str, fmt: str = "parquet") -> None:

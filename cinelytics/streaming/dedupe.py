@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cinelytics.functions.payload import decode_payload
+from cinelytics.functions.payload import parse_payload, typed_payload_field
 
 _OUT_SCHEMA = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
 _STATE_SCHEMA = "h1 array<bigint>, h2 array<bigint>, ts array<bigint>"
@@ -85,13 +85,13 @@ def dedupe_rating_events(
     """First arrivals of each message, with key as text and the title, user and
     rating decoded as in the event decoder."""
     firsts = first_arrivals(envelope, delay, delay_ms, buckets)
-    payload = F.struct(*decode_payload(F.col("value")))
-    return firsts.select(
+    parsed = firsts.select("partition", "offset", "timestamp", "key", parse_payload("value").alias("_p"))
+    return parsed.select(
         "partition",
         "offset",
         "timestamp",
         F.col("key").cast("string").alias("key"),
-        payload.getField("original_title").alias("original_title"),
-        payload.getField("user_id").alias("user_id"),
-        payload.getField("rating").alias("rating"),
+        typed_payload_field(F.col("_p"), "original_title"),
+        typed_payload_field(F.col("_p"), "user_id"),
+        typed_payload_field(F.col("_p"), "rating"),
     )
