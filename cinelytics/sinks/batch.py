@@ -25,6 +25,7 @@ class IndexTarget:
     password: str | None = None
     retry_wait: str = "10s"
     extra: dict[str, str] = field(default_factory=dict)
+    data_source: str = INDEX_FORMAT
 
     def options(self) -> dict[str, str]:
         opts = {
@@ -68,7 +69,7 @@ def write_index(df: DataFrame, index: str, target: IndexTarget, mode: str = "ove
     ``id_column`` names a column used as the document id, which makes a
     repeated write replace documents instead of adding copies.
     """
-    writer = df.write.format(INDEX_FORMAT).mode(mode).options(**target.options())
+    writer = df.write.format(target.data_source).mode(mode).options(**target.options())
     if id_column is not None:
         writer = writer.option("es.mapping.id", id_column)
     writer.save(index)

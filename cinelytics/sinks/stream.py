@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cinelytics.sinks.batch import INDEX_FORMAT, IndexTarget
+from cinelytics.sinks.batch import IndexTarget
 
 
 @dataclass(frozen=True)
@@ -35,18 +35,12 @@ def _write_batch(sinks: StreamSinks, batch: DataFrame, batch_id: int) -> None:
             batch.write.mode("overwrite").parquet(f"{sinks.parquet_path.rstrip('/')}/batch_id={batch_id}")
         if sinks.index is not None:
             docs = batch
-            writer = docs.write.format(INDEX_FORMAT).mode("append").options(**sinks.index.options())
+            options = sinks.index.options()
             if sinks.id_columns:
                 doc_id = F.sha2(F.to_json(F.struct(*sinks.id_columns)), 256)
                 docs = batch.withColumn("_doc_id", doc_id)
-                writer = (
-                    docs.write.format(INDEX_FORMAT)
-                    .mode("append")
-                    .options(**sinks.index.options())
-                    .option("es.mapping.id", "_doc_id")
-                    .option("es.mapping.exclude", "_doc_id")
-                )
-            writer.save(sinks.index_name)
+                options.update({"es.mapping.id": "_doc_id", "es.mapping.exclude": "_doc_id"})
+            docs.write.format(sinks.index.data_source).mode("append").options(**options).save(sinks.index_name)
     finally:
         batch.unpersist()
 
