@@ -8,6 +8,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, en quad
+# through hair space (U+2000 to U+200A), line separator, paragraph separator,
+# narrow no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
+def strip_white_space(text: Column | str) -> Column:
+    """Remove white space (any Unicode White_Space character) from both ends.
+
+    Uses Spark's character-set trim rather than a regular expression, which is
+    several times faster on long texts.
+    """
+    return F.trim(_col(text), F.lit(WHITE_SPACE))
+
+
 def genre_tokens(genres: Column | str) -> Column:
     """Array of genre tokens of a ``;``-separated genre list.
 
@@ -70,7 +90,7 @@ def parse_review_rating(rating: Column | str) -> Column:
     Surrounding white space is removed; the rest must be ASCII digits that fit an
     int (leading zeros allowed). ``n/a``, ``7.5``, ``10/10`` and empty give null.
     """
-    trimmed = F.regexp_replace(_col(rating), r"(?U)^\s+|\s+\z", "")
+    trimmed = strip_white_space(rating)
     return F.when(trimmed.rlike(r"^[0-9]+\z"), trimmed.try_cast("int"))
 
 

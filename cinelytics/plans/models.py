@@ -156,9 +156,9 @@ def review_sentiment_model(reviews: DataFrame, model_dir: str | None = None) ->
     pipeline = Pipeline(
         stages=[
             RegexTokenizer(inputCol="review", outputCol="words", pattern=r"[^\p{L}']+", toLowercase=True),
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
+            HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05, maxIter=20),
         ]
     )
     model = pipeline.fit(train)

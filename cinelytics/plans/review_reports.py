@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelytics.functions.numbers import exact_mean, format_tenth_half_even, round_tenth_half_up
-from cinelytics.functions.text import genre_tokens, movie_from_file_name, movie_key, normalize_movie
+from cinelytics.functions.text import genre_tokens, movie_from_file_name, movie_key, normalize_movie, strip_white_space
 from cinelytics.operators.genres import explode_genres
 
 REVIEW_COLUMNS = ["username", "rating", "title", "review", "movie"]
@@ -237,14 +237,13 @@ def duplicate_review_texts(reviews: DataFrame, min_length: int = 20) -> DataFram
     A first aggregate over a 256-bit digest of each text keeps only digests
     seen twice or more, so texts that occur once are never shuffled in full.
     """
-    form = F.lower(F.regexp_replace(F.col("review"), r"(?U)^\s+|\s+\z", ""))
-    texts = (
-        reviews.select(form.alias("text"), "movie", "username")
-        .where(F.col("text").isNotNull() & (F.length("text") >= min_length))
-        .withColumn("_digest", F.sha2("text", 256))
+    form = F.lower(strip_white_space("review"))
+    texts = reviews.select(form.alias("text"), "movie", "username")
+    keyed = texts.select(
+        "*", F.when(F.length("text") >= min_length, F.sha2("text", 256)).alias("_digest")
     )
-    repeated = texts.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-    candidates = texts.join(repeated.select("_digest"), "_digest", "left_semi")
+    repeated = keyed.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    candidates = keyed.join(repeated.select("_digest"), "_digest", "left_semi")
     pair = F.to_json(F.struct("movie", "username"), {"ignoreNullFields": "false"})
     return (
         candidates.groupBy("text")
