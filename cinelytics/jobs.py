@@ -292,6 +292,10 @@ def top_earning_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_jobs.run_top_earning_titles(spark, RawTables(spark, tables_dir).events_path())
 
 
+def title_earning_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_jobs.run_title_earning_leaderboard(spark, RawTables(spark, tables_dir).events_path())
+
+
 def title_sliding_window_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_jobs.run_title_sliding_window_rating(spark, RawTables(spark, tables_dir).events_path())
 

@@ -1,6 +1,6 @@
-"""Cross-checking reports against reference SQL run in DuckDB.
+"""Cross-checking reports against SQL statements of their expected results, run in DuckDB.
 
-Each report that has a statement of its result in SQL keeps it in a ``.sql``
+Each report whose result can be stated in SQL keeps that statement in a ``.sql``
 file named after the report, beside the report's module. :func:`run_sql` runs
 such a statement over the raw Parquet tables of a folder, registered as views
 under their table names, and :func:`same_rows` compares two results as
@@ -20,7 +20,7 @@ _ROOT = Path(__file__).resolve().parent
 
 
 def sql_files() -> dict[str, Path]:
-    """Every reference statement of the package, by report name."""
+    """Every expected-result statement of the package, by report name."""
     return {p.stem: p for p in sorted(_ROOT.rglob("*.sql"))}
 
 

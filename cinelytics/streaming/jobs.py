@@ -117,6 +117,13 @@ def run_top_earning_titles(spark: SparkSession, events_path: str, k: int = 5) ->
     return _run_per_batch(spark, "top_earning_titles", stream, "complete", latest_only=True)
 
 
+def run_title_earning_leaderboard(spark: SparkSession, events_path: str, k: int = 5) -> DataFrame:
+    """The ``k`` titles with the highest revenue-to-budget percentage over all
+    events; state holds one row per title, however long the stream runs."""
+    stream = queries.top_earning_titles(decoded_stream(spark, events_path), k, size=None)
+    return _run_per_batch(spark, "title_earning_leaderboard", stream, "complete", latest_only=True)
+
+
 def run_title_running_totals(spark: SparkSession, events_path: str) -> DataFrame:
     stream = queries.title_running_totals(decoded_stream(spark, events_path))
     return _run_per_batch(spark, "title_running_totals", stream, "complete", latest_only=True)

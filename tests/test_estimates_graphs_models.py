@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelytics import jobs
-from cinelytics.oracle import read_sql, run_sql
+from cinelytics.sqlcheck import read_sql, run_sql
 from cinelytics.plans import ingest, models
 from cinelytics.plans import review_reports as rev
 

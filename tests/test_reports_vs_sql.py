@@ -1,4 +1,4 @@
-"""Every report with a reference statement in SQL matches it in DuckDB, on the
+"""Every report with an expected-result statement in SQL matches it in DuckDB, on the
 regular tables and on the small tables full of nulls and repeats."""
 
 import os
@@ -6,7 +6,7 @@ import os
 import pytest
 
 from cinelytics import jobs
-from cinelytics.oracle import read_sql, run_sql, same_rows, sql_files
+from cinelytics.sqlcheck import read_sql, run_sql, same_rows, sql_files
 
 from .conftest import data_root
 
