@@ -44,7 +44,13 @@ def latest_movie_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_rating_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.clean_rating_log(RawTables(spark, tables_dir).rating_log)
+    """Complete log rows; incomplete rows are written to a quarantine table in
+    a fresh folder below the shared checkpoint folder."""
+    from cinelytics.config import fresh_dir
+
+    good, quarantine = ingest.split_rating_log(RawTables(spark, tables_dir).rating_log)
+    quarantine.write.parquet(fresh_dir(spark, "quarantine/rating_log"))
+    return good
 
 
 def enriched_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

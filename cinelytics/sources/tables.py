@@ -92,7 +92,7 @@ class RawTables:
 
     @property
     def events(self) -> DataFrame:
-        return self._read("rating_events")
+        return self.spark.read.schema(schemas.EVENT_ENVELOPE).parquet(table(self.base, "rating_events"))
 
     def events_path(self) -> str:
         return table(self.base, "rating_events")
