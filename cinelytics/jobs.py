@@ -375,3 +375,7 @@ def batch_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = RawTables(spark, tables_dir)
     return run_report_suite(spark, t.catalog, t.reviews, fresh_dir(spark, "report_suite"))
+
+
+def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rat.similar_movies(RawTables(spark, tables_dir).rating_log)

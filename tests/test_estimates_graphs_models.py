@@ -136,3 +136,14 @@ def test_clusters_cover_every_movie(spark):
     out = models.movie_clusters(catalog, k=4)
     assert out.count() == catalog.count()
     assert out.agg(F.min("cluster"), F.max("cluster")).first() == (0, 3)
+
+
+def test_similar_movies_heavy_path_matches_sql(spark):
+    from cinelytics.plans.rating_reports import similar_movies
+    from cinelytics.sqlcheck import same_rows
+
+    log = spark.read.parquet(f"{tables('odd')}/rating_log.parquet")
+    expected = run_sql(read_sql("similar_movies"), tables("odd"))
+    # Nearly every user counts as heavy here, so the dense block products carry the work.
+    ok, why = same_rows(similar_movies(log, heavy_degree=2).toPandas(), expected, rel=1e-12)
+    assert ok, why
