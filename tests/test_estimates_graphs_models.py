@@ -147,3 +147,26 @@ def test_similar_movies_heavy_path_matches_sql(spark):
     # Nearly every user counts as heavy here, so the dense block products carry the work.
     ok, why = same_rows(similar_movies(log, heavy_degree=2).toPandas(), expected, rel=1e-12)
     assert ok, why
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_event_genre_names_match_literal_parsing(spark, folder):
+    import ast
+
+    decoded = jobs.decode_rating_events(spark, tables(folder)).select("partition", "offset", "genres").collect()
+    expected = []
+    for row in decoded:
+        try:
+            items = ast.literal_eval(row["genres"]) if row["genres"] is not None else None
+        except (ValueError, SyntaxError):
+            items = None
+        if not isinstance(items, list) or not all(isinstance(o, dict) for o in items):
+            continue
+        for pos, obj in enumerate(items, start=1):
+            raw_id = obj.get("id")
+            whole = isinstance(raw_id, int) or (isinstance(raw_id, float) and raw_id.is_integer())
+            name = obj.get("name")
+            expected.append((row["partition"], row["offset"], pos, int(raw_id) if whole else None,
+                             None if name is None else str(name)))
+    got = [tuple(r) for r in jobs.event_genre_names(spark, tables(folder)).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
