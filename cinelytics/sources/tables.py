@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cinelytics import schemas
 from cinelytics.config import table
@@ -13,13 +14,20 @@ from cinelytics.config import table
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
 
 
-def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_catalog_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, infer: bool = False
+) -> DataFrame:
     """Catalog rows from a folder of headered CSV files, with declared types.
 
     A value that does not fit its type (such as ``N/A`` as a rating) becomes
-    null instead of failing the job.
+    null instead of failing the job. ``schema`` replaces the declared schema
+    (for files with more columns); ``infer`` asks Spark to infer types instead,
+    at the cost of an extra pass over the files.
     """
-    return spark.read.options(**CSV_OPTIONS).schema(schemas.CATALOG).csv(path)
+    reader = spark.read.options(**CSV_OPTIONS)
+    if infer:
+        return reader.option("inferSchema", "true").csv(path)
+    return reader.schema(schema or schemas.CATALOG).csv(path)
 
 
 def read_review_files(spark: SparkSession, path: str) -> DataFrame:

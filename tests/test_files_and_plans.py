@@ -128,3 +128,17 @@ def test_catalog_csv_reader_declares_types(spark, scratch):
         f.write("name,year,run_length,genres,rating,num_raters\nX,abc,1h,A;,7.5,3\n")
     r = read_catalog_csv(spark, path).first()
     assert r["year"] is None and r["rating"] == 7.5
+
+
+def test_catalog_csv_reader_can_infer_or_take_a_wider_schema(spark, scratch):
+    from cinelytics.schemas import CATALOG
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    path = os.path.join(scratch, "wide.csv")
+    with open(path, "w") as f:
+        f.write("name,year,run_length,genres,rating,num_raters,studio\nX,2001,1h,A;,7.5,3,Acme\n")
+    inferred = read_catalog_csv(spark, path, infer=True)
+    assert dict(inferred.dtypes)["year"] == "int" and "studio" in inferred.columns
+    wide = StructType(CATALOG.fields + [StructField("studio", StringType(), True)])
+    stored = ingest.ingest_catalog(read_catalog_csv(spark, path, schema=wide))
+    assert stored.first()["studio"] == "Acme"
