@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.config import table
-from cinelytics.llm import quality
+from cinelytics.llm import benchmark_leaks, bpe, quality, repeated_lines, simhash
 from cinelytics.llm.text import stored
 
 
@@ -23,3 +23,37 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality.judge(counted, _read(spark, tables_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *[F.col(f"counts.{c}").alias(c) for c in counts], "base_failed", "kept")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document after its repeated passages are gone: length, digest and lines removed."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    cleaned = repeated_lines.remove_repeated_lines(docs)
+    return cleaned.select(
+        "doc_id", "lines_removed", F.length("text").alias("chars_left"), F.sha2("text", 256).alias("text_sha256")
+    )
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and the benchmark items that they contain."""
+    docs = _read(spark, tables_dir, "documents")
+    return benchmark_leaks.benchmark_leaks(docs, _read(spark, tables_dir, "benchmark")).drop("text_hash")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of tokens per document, with digests of the ids and of the decoded text."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = bpe.encode_documents(docs, bpe.tokenizer_file("word_bpe_49k.json"))
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    found = simhash.near_duplicates(_read(spark, tables_dir, "documents"))
+    return found.select("doc_id", simhash.hexadecimal(F.col("fingerprint")).alias("fingerprint"), "component_id")
