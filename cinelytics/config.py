@@ -5,21 +5,25 @@ working state below it, never to a machine-local temporary folder. Each run gets
 its own fresh sub-folder, so nothing is cleared or overwritten by a later run.
 """
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as set on the session."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder, as set on the session.
+
+    A local session without one, as in a trial or a test, gets a new temporary
+    folder; a cluster must name its own.
+    """
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "No shared folder for intermediate data: set spark.checkpoint.dir "
-            "or call SparkContext.setCheckpointDir()"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("No shared folder for intermediate data: set spark.checkpoint.dir")
+        root = tempfile.mkdtemp(prefix="cinelytics-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelytics.config import shared_root
 from cinelytics.operators.joins import salted_join
 
 
@@ -18,6 +19,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     all links does not end up in one task. Links are checkpointed each round.
     Null nodes and self-links are ignored.
     """
+    shared_root(edges.sparkSession)  # names the checkpoint folder where the session has none
     links = (
         edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
         .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("node") != F.col("root")))
