@@ -73,6 +73,11 @@ def _flips(bits: list[int], most: int) -> list[int]:
     return [_signed(sum(1 << b for b in chosen)) for n in range(most + 1) for chosen in combinations(bits, n)]
 
 
+def _variants(value: Column, bits: list[int], most: int) -> Column:
+    """All values that differ from ``value`` in up to ``most`` of the given bits."""
+    return F.transform(F.lit(_flips(bits, most)), lambda flip: value.bitwiseXOR(flip))
+
+
 def _with_neighbours(prints: DataFrame, distance: int) -> DataFrame:
     """Fingerprints that meet another one when a third of the bits is left out.
 
@@ -80,18 +85,12 @@ def _with_neighbours(prints: DataFrame, distance: int) -> DataFrame:
     those, rounded up, is as far as each side has to go.
     """
     reach = (2 * distance // 3 + 1) // 2
-    keys = []
-    for part in range(3):
-        bits = [b for b in range(64) if b % 3 != part]
-        mask = F.lit(_signed(sum(1 << b for b in bits)))
-        flips = F.lit(_flips(bits, reach))
-        keys.append(
-            F.transform(flips, lambda flip, mask=mask: F.col("fingerprint").bitwiseAND(mask).bitwiseXOR(flip))
-        )
     met = Window.partitionBy("part", "key")
     emitted = None
-    for part, values in enumerate(keys):
-        one = prints.select("fingerprint", F.lit(part).cast("byte").alias("part"), F.explode(values).alias("key"))
+    for part in range(3):
+        bits = [b for b in range(64) if b % 3 != part]
+        rest = F.col("fingerprint").bitwiseAND(F.lit(_signed(sum(1 << b for b in bits))))
+        one = prints.select("fingerprint", F.lit(part).alias("part"), F.explode(_variants(rest, bits, reach)).alias("key"))
         emitted = one if emitted is None else emitted.union(one)
     return (
         emitted.withColumns({"low": F.min("fingerprint").over(met), "high": F.max("fingerprint").over(met)})
@@ -109,7 +108,7 @@ def links(prints: DataFrame, distance: int = 4) -> DataFrame:
     links, not n squared. ``distance`` is even.
     """
     near = stored(_with_neighbours(prints.select("fingerprint").distinct(), distance), "simhash_near")
-    ball = F.transform(F.lit(_flips(list(range(64)), distance // 2)), lambda flip: F.col("fingerprint").bitwiseXOR(flip))
+    ball = _variants(F.col("fingerprint"), list(range(64)), distance // 2)
     met = Window.partitionBy("variant")
     return (
         near.select("fingerprint", F.explode(ball).alias("variant"))

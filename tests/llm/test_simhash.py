@@ -2,7 +2,7 @@ import random
 
 import xxhash
 
-from cinelytics.llm.simhash import fingerprint, links, near_duplicates, one_of_each_group
+from cinelytics.llm.simhash import _with_neighbours, fingerprint, links, near_duplicates, one_of_each_group
 
 
 def plain_fingerprint(text, shingle=4):
@@ -73,3 +73,11 @@ def test_components_of_odd_rows(spark):
     kept = one_of_each_group(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 5, 7, 8]
     assert near_duplicates(docs.where("false")).collect() == []
+
+
+def test_coarse_round_sets_lone_fingerprints_aside(spark):
+    rng = random.Random(8)
+    lone = [rng.getrandbits(62) for _ in range(200)]
+    near = [lone[0] ^ 0b1111, lone[1] ^ (1 << 5 | 1 << 40)]
+    prints = spark.createDataFrame([(v,) for v in lone + near], "fingerprint long")
+    assert {r.fingerprint for r in _with_neighbours(prints, 4).collect()} == {*near, lone[0], lone[1]}
