@@ -7,8 +7,19 @@ pair, with digests in place of long texts.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.config import table
-from cinelytics.llm import benchmark_leaks, bpe, quality, repeated_lines, simhash
+from cinelytics.config import fresh_dir, table
+from cinelytics.llm import (
+    benchmark_leaks,
+    bpe,
+    chat,
+    licences,
+    personal_data,
+    prefix_counts,
+    quality,
+    repeated_lines,
+    simhash,
+    warc,
+)
 from cinelytics.llm.text import stored
 
 
@@ -57,3 +68,42 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(_read(spark, tables_dir, "documents"))
     return found.select("doc_id", simhash.hexadecimal(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def training_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The conversations that are no snapshot of longer ones, rendered."""
+    return chat.render_conversations(_read(spark, tables_dir, "conversations"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size in bytes and tokens of every document, and how much of it fits into 1,024 tokens."""
+    docs = _read(spark, tables_dir, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text"
+    )
+    counted = prefix_counts.with_prefix_counts(docs, bpe.tokenizer_file("byte_bpe_50k.json"))
+    tokens = prefix_counts.tokens_in_all()
+    return counted.select("doc_id", "n_bytes", tokens.alias("n_tokens"), (tokens > 1024).alias("over_limit"))
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in documents, by sentence."""
+    return licences.licence_notices(_read(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as read back from the web archive that it was written to."""
+    path = fresh_dir(spark, "warc")
+    warc.write_pages(_read(spark, tables_dir, "pages"), path, "2024-01-01T00:00:00Z")
+    return warc.read_pages(spark, path)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: personal data by kind, and all spans that sanitising would change."""
+    found = personal_data.disclosures(_read(spark, tables_dir, "documents"))
+    base = F.concat(*[f"found.{kind}" for kind in personal_data.PATTERNS])
+    return found.select(
+        "doc_id",
+        *[F.size(f"found.{kind}").cast("long").alias(f"n_{kind}") for kind in personal_data.PATTERNS],
+        F.sha2(personal_data.spans_text(base), 256).alias("base_sha256"),
+        personal_data.spans_text(F.concat(base, "terms")).alias("spans"),
+    )

@@ -34,8 +34,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def join_lookup(left: DataFrame, lookup: DataFrame, on: list[str], spread: list[str], most_rows: int = 10_000) -> DataFrame:
-    """``left`` with the columns of ``lookup``, which has one row per key at most.
+def join_lookup(
+    left: DataFrame, lookup: DataFrame, on: list[str], spread: list[str], how: str = "left", most_rows: int = 10_000
+) -> DataFrame:
+    """``left`` joined to ``lookup``, which has few rows per key.
 
     The lookup is stored and counted first. Up to ``most_rows`` rows it is
     broadcast, and ``left`` stays where it is; beyond, both sides are shuffled
@@ -43,5 +45,5 @@ def join_lookup(left: DataFrame, lookup: DataFrame, on: list[str], spread: list[
     """
     lookup = stored(lookup, "lookup")
     if lookup.limit(most_rows + 1).count() <= most_rows:
-        return left.join(F.broadcast(lookup), on, "left")
-    return salted_join(left, lookup, on, "left", spread)
+        return left.join(F.broadcast(lookup), on, how)
+    return salted_join(left, lookup, on, how, spread)
