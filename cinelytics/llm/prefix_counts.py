@@ -49,37 +49,49 @@ class PrefixCounter:
         self.ranks = {(data(a), data(b)): rank for rank, (a, b) in enumerate(merges)}
         self.special = [t["content"] for t in loaded["added_tokens"]]
         self.at_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
-        self.fitting = lru_cache(200_000)(self._fitting)
+        #: For every merged token when it is made, and from which two.
+        self.made = {a + b: (rank, a, b) for (a, b), rank in reversed(self.ranks.items())}
         self.pieces: dict[str, np.ndarray] = {}
 
     def _fitting(self, before: bytes, token: bytes) -> bool:
-        """Whether ``before`` and ``token`` next to each other encode to just these two."""
-        parts = [bytes([b]) for b in before + token]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([before, token] if before else [token])
+        """Whether ``before`` and ``token`` next to each other encode to just these two.
+
+        They do unless, at some moment on the way, the parts that touch would
+        have merged. The moments are looked at backwards: the token that was made
+        last is taken apart, until single bytes touch.
+        """
+        ranks, made, latest = self.ranks, self.made, len(self.ranks)
+        left, right = before, token
+        while True:
+            if ranks.get((left, right), latest) < latest:
+                return False
+            made_left, made_right = made.get(left), made.get(right)
+            if made_left is None and made_right is None:
+                return True
+            if made_right is None or (made_left is not None and made_left[0] > made_right[0]):
+                latest, left = made_left[0], made_left[2]
+            else:
+                latest, right = made_right[0] + 1, made_right[1]
 
     def of_piece(self, piece: str) -> np.ndarray:
         """Token counts after each character of one piece."""
         found = self.pieces.get(piece)
         if found is None:
             data = piece.encode("utf-8", "surrogatepass")
-            counts, last = [0], [b""]
+            counts, last, vocabulary = [0], [b""], self.vocabulary
             for end in range(1, len(data) + 1):
                 for start in range(max(0, end - self.longest), end):
                     token = data[start:end]
-                    if token in self.vocabulary and self.fitting(last[start], token):
+                    if token in vocabulary and (not start or self._fitting(last[start], token)):
                         counts.append(counts[start] + 1)
                         last.append(token)
                         break
-            ends = np.cumsum([len(c.encode("utf-8", "surrogatepass")) for c in piece])
-            found = np.array(counts, np.int32)[ends]
+            found = np.array(counts[1:], np.int32)
+            if len(data) > len(piece):
+                found = found[np.cumsum([len(c.encode("utf-8", "surrogatepass")) for c in piece]) - 1]
             if piece in _LATE_PIECES:
                 found[1] = 2
-            if len(self.pieces) > 500_000:
+            if len(self.pieces) > 1_000_000:
                 self.pieces.clear()
             self.pieces[piece] = found
         return found
