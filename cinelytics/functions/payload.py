@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, MapType, StringType, StructType
 
 from cinelytics.schemas import EVENT_PAYLOAD_TEXT, META
 
@@ -16,24 +16,34 @@ _LITERAL_OPTIONS = {
 
 _OBJECT_LIST = ArrayType(MapType(StringType(), StringType()))
 
+# A payload is read inside an object of our own. Its closing field is only reached
+# if the value is one complete object, with nothing after it.
+_WRAPPED = StructType().add("payload", EVENT_PAYLOAD_TEXT).add("closed", IntegerType())
+
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 
 def to_double(text: Column) -> Column:
-    """Double from a number written as text; NaN, infinity and other text give
-    null."""
-    value = text.try_cast("double")
+    """Double from a number in decimal digits; NaN, infinity, hexadecimal and
+    other text give null."""
+    value = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
 def to_bigint(text: Column) -> Column:
     """Bigint from a number written as text, dropping any fraction
     (``30000000.0`` and ``3.0E7`` give 30000000); out of range gives null."""
-    return text.try_cast("decimal(38,6)").try_cast("bigint")
+    exact = F.when(text.rlike(_DECIMAL), text.try_cast("decimal(38,18)"))
+    return F.when(exact >= 0, F.floor(exact)).otherwise(F.ceil(exact)).try_cast("bigint")
 
 
 def parse_payload(value: Column | str) -> Column:
-    """The message value parsed with every field as text (a struct)."""
+    """The message value parsed with every field as text (a struct); null unless
+    it is one complete JSON object."""
     col = F.col(value) if isinstance(value, str) else value
-    return F.from_json(col.cast("string"), EVENT_PAYLOAD_TEXT)
+    wrapped = F.concat(F.lit('{"payload":'), col.cast("string"), F.lit(',"closed":1}'))
+    parsed = F.from_json(wrapped, _WRAPPED, {"allowSingleQuotes": "false"})
+    return F.get(F.filter(F.array(parsed), lambda p: p["closed"] == 1), 0)["payload"]
 
 
 _PAYLOAD_TYPES = {f.name: f.dataType.simpleString() for f in META.fields} | {"user_id": "string", "rating": "double"}

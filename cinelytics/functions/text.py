@@ -41,7 +41,7 @@ def genre_tokens(genres: Column | str) -> Column:
 
 def _first_number_before(text: Column, unit: str) -> Column:
     digits = F.regexp_extract(text, f"([0-9]+){unit}", 1)
-    return F.coalesce(digits.try_cast("int"), F.lit(0))
+    return F.coalesce(digits.try_cast("int"), F.lit(0)).cast("bigint")
 
 
 def runtime_minutes(run_length: Column | str) -> Column:
@@ -49,11 +49,11 @@ def runtime_minutes(run_length: Column | str) -> Column:
 
     60 times the first run of digits directly before ``h`` plus the first run of
     digits directly before ``min``; a missing part counts 0, so ``95 min`` and
-    ``N/A`` give 0. A null text gives null.
+    ``N/A`` give 0. A null text gives null, as does a sum beyond an int.
     """
     text = _col(run_length)
     minutes = _first_number_before(text, "h") * 60 + _first_number_before(text, "min")
-    return F.when(text.isNotNull(), minutes).cast("int")
+    return F.when(text.isNotNull(), minutes).try_cast("int")
 
 
 def normalize_movie(text: Column | str) -> Column:

@@ -7,6 +7,7 @@ from cinelytics import schemas
 from cinelytics.functions.payload import parse_payload, typed_payload_fields
 from cinelytics.functions.text import movie_from_file_name, parse_review_rating, strip_one_line_break
 from cinelytics.operators.dedupe import keep_greatest
+from cinelytics.operators.joins import salted_join
 from cinelytics.sinks.batch import write_partitioned
 from cinelytics.sources.tables import read_catalog_csv, read_review_files
 
@@ -89,7 +90,8 @@ def enriched_ratings(log: DataFrame, meta: DataFrame) -> DataFrame:
     latest = latest_movie_meta(meta).select(
         F.col("id").alias("movie_id"), "original_title", "genres", "budget", "revenue", "release_date"
     )
-    return log.select("user_id", "movie_id", "rating", "rated_at").join(latest, "movie_id", "inner").select(
+    ratings = log.select("user_id", "movie_id", "rating", "rated_at")
+    return salted_join(ratings, latest, ["movie_id"], "inner", ["user_id", "rated_at"]).select(
         "user_id", "movie_id", "rating", "rated_at", "original_title", "genres", "budget", "revenue", "release_date"
     )
 
@@ -103,9 +105,10 @@ def build_rating_events(log: DataFrame, meta: DataFrame) -> DataFrame:
     rating.
     """
     latest = latest_movie_meta(meta)
-    joined = log.select(
+    ratings = log.select(
         F.col("movie_id").alias("id"), F.col("user_id").alias("_user"), F.col("rating").alias("_rating"), "rated_at"
-    ).join(latest, "id", "inner")
+    )
+    joined = salted_join(ratings, latest, ["id"], "inner", ["_user", "rated_at"])
     user_text = F.coalesce(F.col("_user").cast("string"), F.lit(""))
     fields = []
     for f in schemas.META.fields:

@@ -199,7 +199,7 @@ def catalog_rating_model(catalog: DataFrame, model_dir: str | None = None) -> tu
     train, test = rows.where(~held), rows.where(held)
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="tokens", outputCol="genre_vec", binary=True, minDF=1.0),
+            CountVectorizer(inputCol="tokens", outputCol="genre_vec", vocabSize=2**31 - 1, binary=True, minDF=1.0),
             Imputer(inputCols=["minutes"], outputCols=["minutes_filled"], strategy="median"),
             VectorAssembler(inputCols=["genre_vec", "minutes_filled", "minutes_missing", "year_value"], outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True),
@@ -227,7 +227,7 @@ def movie_clusters(catalog: DataFrame, k: int = 8, model_dir: str | None = None,
     )
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="tokens", outputCol="genre_vec", binary=True),
+            CountVectorizer(inputCol="tokens", outputCol="genre_vec", vocabSize=2**31 - 1, binary=True),
             VectorAssembler(inputCols=["genre_vec", "minutes", "rating_value"], outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True),
             KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed),

@@ -35,15 +35,20 @@ def read_review_files(spark: SparkSession, path: str) -> DataFrame:
     base name in ``file_name``.
 
     Quoted fields may span lines and hold doubled quotes, so a record split by
-    a line break inside a field stays one row. Files whose header lacks the
-    ``title`` column give a null title. The file name comes from the file
+    a line break inside a field stays one row. Columns are taken by the name in
+    the header: further ones are left out, absent ones are null. All files must
+    have the same header; one that differs fails the job. The file name comes from the file
     metadata, which is percent-encoded; ``+`` is protected before decoding so
     that it stays a plus sign.
     """
-    raw = spark.read.options(**CSV_OPTIONS).schema(schemas.REVIEW_FILE).option("enforceSchema", "false").csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").csv(path)
     encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     name = F.coalesce(F.try_url_decode(encoded), F.col("_metadata.file_name"))
-    return raw.select(name.alias("file_name"), "username", "rating", "title", "review")
+    fields = [
+        F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c)
+        for c in ("username", "rating", "title", "review")
+    ]
+    return raw.select(name.alias("file_name"), *fields)
 
 
 def read_meta_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -61,7 +61,8 @@ def first_arrivals(
     until the watermark passes its event time plus ``delay_ms``. ``buckets``
     bounds the number of state rows; raise it with the message rate.
     """
-    fields = [F.col("key"), F.col("value"), F.col("timestamp")]
+    copied = ["key", "value", "timestamp"]
+    fields = [F.col(c) for c in copied] + [F.col(c).isNull() for c in copied]  # hashes skip nulls
     cols = envelope.select(
         "partition",
         "offset",

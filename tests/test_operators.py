@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from cinelytics.operators.topk import top_k_per_group
 
 
-def test_sliced_top_k_equals_a_plain_window_on_a_hot_group(spark):
+def test_top_k_of_a_hot_group_is_exact(spark):
     # One group holds most rows, with many tied scores; ids make the order total.
     rows = [("hot", i, (i * 7919) % 13) for i in range(5000)] + [(f"g{g}", i, i % 5) for g in range(20) for i in range(30)]
     df = spark.createDataFrame(rows, "grp string, id int, score int")
     order = [F.col("score").desc(), F.col("id").asc()]
-    got = top_k_per_group(df, ["grp"], order, 10, spread=16)
+    got = top_k_per_group(df, ["grp"], order, 10)
     plain = df.withColumn("rank", F.row_number().over(Window.partitionBy("grp").orderBy(*order))).where("rank <= 10")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
     assert got.where("grp = 'hot'").count() == 10
