@@ -4,12 +4,13 @@ Encoding a text as one piece costs more than encoding its parts, and repeats the
 same work for every word seen before. Two bytes that stand next to each other in
 no token of the vocabulary can never be merged, so a text may be cut between
 them. Fragments between such cuts are encoded on their own, each distinct one
-once per task, and their ids put together again.
+once per worker, and their ids put together again.
 """
 
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -88,6 +89,12 @@ class FragmentEncoder:
         return ids, decoded
 
 
+@lru_cache(2)
+def _encoder(definition: str) -> FragmentEncoder:
+    """One encoder per Python worker: the fragments it knows serve later tasks too."""
+    return FragmentEncoder(definition)
+
+
 def encode_documents(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` and ``decoded`` in place of the text.
 
@@ -106,7 +113,7 @@ def encode_documents(docs: DataFrame, path: str, text: str = "text") -> DataFram
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        encoder = FragmentEncoder(definition.value)
+        encoder = _encoder(definition.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
