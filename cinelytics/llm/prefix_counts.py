@@ -14,6 +14,7 @@ import json
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -43,15 +44,20 @@ class PrefixCounter:
         def data(token: str) -> bytes:
             return bytes(alphabet[c] for c in token)
 
-        self.vocabulary = {data(token) for token in loaded["model"]["vocab"]}
-        self.longest = max(map(len, self.vocabulary))
+        #: Finds every vocabulary entry in a piece, its bytes written as Latin-1 characters.
+        self.entries = ahocorasick.Automaton()
+        for token in loaded["model"]["vocab"]:
+            entry = data(token)
+            self.entries.add_word(entry.decode("latin-1"), entry)
+        self.entries.make_automaton()
         merges = [m.split(" ") if isinstance(m, str) else m for m in loaded["model"]["merges"]]
         self.ranks = {(data(a), data(b)): rank for rank, (a, b) in enumerate(merges)}
         self.special = [t["content"] for t in loaded["added_tokens"]]
         self.at_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         #: For every merged token when it is made, and from which two.
         self.made = {a + b: (rank, a, b) for (a, b), rank in reversed(self.ranks.items())}
-        self.pieces: dict[str, np.ndarray] = {}
+        self.fits: dict[tuple[bytes, bytes], bool] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def _fitting(self, before: bytes, token: bytes) -> bool:
         """Whether ``before`` and ``token`` next to each other encode to just these two.
@@ -73,40 +79,54 @@ class PrefixCounter:
             else:
                 latest, right = made_right[0] + 1, made_right[1]
 
-    def of_piece(self, piece: str) -> np.ndarray:
+    def _counts(self, piece: str) -> np.ndarray:
         """Token counts after each character of one piece."""
-        found = self.pieces.get(piece)
-        if found is None:
-            data = piece.encode("utf-8", "surrogatepass")
-            counts, last, vocabulary = [0], [b""], self.vocabulary
-            for end in range(1, len(data) + 1):
-                for start in range(max(0, end - self.longest), end):
-                    token = data[start:end]
-                    if token in vocabulary and (not start or self._fitting(last[start], token)):
-                        counts.append(counts[start] + 1)
-                        last.append(token)
-                        break
-            found = np.array(counts[1:], np.int32)
-            if len(data) > len(piece):
-                found = found[np.cumsum([len(c.encode("utf-8", "surrogatepass")) for c in piece]) - 1]
-            if piece in _LATE_PIECES:
-                found[1] = 2
-            if len(self.pieces) > 1_000_000:
-                self.pieces.clear()
-            self.pieces[piece] = found
+        data = piece.encode("utf-8", "surrogatepass")
+        counts, last, fits = [0] * (len(data) + 1), [b""] * (len(data) + 1), self.fits
+        for at, token in self.entries.iter(data.decode("latin-1")):
+            end = at + 1
+            if last[end]:
+                continue
+            start = end - len(token)
+            if start:
+                pair = last[start], token
+                fitting = fits.get(pair)
+                if fitting is None:
+                    fitting = fits[pair] = self._fitting(*pair)
+                if not fitting:
+                    continue
+            counts[end] = counts[start] + 1
+            last[end] = token
+        found = np.array(counts[1:], np.int32)
+        if len(data) > len(piece):
+            found = found[np.cumsum([len(c.encode("utf-8", "surrogatepass")) for c in piece]) - 1]
+        if piece in _LATE_PIECES:
+            found[1] = 2
+        return found
+
+    def of_pieces(self, pieces: list[str]) -> np.ndarray:
+        """Token counts after each character of the pieces, each piece counted from 0."""
+        for piece in set(pieces).difference(self.pieces):
+            self.pieces[piece] = self._counts(piece).tobytes()
+        found = np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), np.int32)
+        if len(self.pieces) > 1_000_000:
+            self.pieces.clear()
+        if len(self.fits) > 2_000_000:
+            self.fits.clear()
         return found
 
     def _plain(self, text: str) -> np.ndarray:
         """Counts after each character of a text without special strings."""
-        tables = [self.of_piece(p) for p in PIECES.findall(text)]
-        if not tables:
+        pieces = PIECES.findall(text)
+        if not pieces:
             return np.zeros(0, np.int32)
-        totals = np.cumsum([t[-1] for t in tables])
-        counts = np.concatenate(tables)
-        counts += np.repeat(np.concatenate([[0], totals[:-1]]), [len(t) for t in tables]).astype(np.int32)
+        counts = self.of_pieces(pieces)
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        totals = counts[np.cumsum(lengths) - 1]
+        counts = counts + np.repeat(np.cumsum(totals, dtype=np.int32) - totals, lengths)
         for spaces in _SPACES.finditer(text):  # a run of white space is one piece while nothing follows it
             start, end = spaces.span()
-            counts[end - 1] = (counts[start - 1] if start else 0) + self.of_piece(spaces[0])[-1]
+            counts[end - 1] = (counts[start - 1] if start else 0) + self.of_pieces([spaces[0]])[-1]
         return counts
 
     def table(self, text: str) -> np.ndarray:
