@@ -11,7 +11,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -69,20 +68,20 @@ class FragmentEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.ids: dict[str, list[int]] = {}
+        self.ids: dict[str, bytes] = {}
         self.decoded: dict[str, str] = {}
         self.chars = 0
 
-    def encode(self, text: str) -> tuple[list[int], str]:
+    def encode(self, text: str) -> tuple[np.ndarray, str]:
         """Token ids of a text, and the text that they decode to."""
         parts = self.fragments(text)
         new = list(set(parts).difference(self.ids))
         if new:
-            for part, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.ids[part] = found.ids
-                self.decoded[part] = self.tokenizer.decode(found.ids, skip_special_tokens=False)
-                self.chars += len(part)
-        ids = list(chain.from_iterable(map(self.ids.__getitem__, parts)))
+            found = [f.ids for f in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            self.decoded.update(zip(new, self.tokenizer.decode_batch(found, skip_special_tokens=False)))
+            self.ids.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in found)))
+            self.chars += sum(map(len, new))
+        ids = np.frombuffer(b"".join(map(self.ids.__getitem__, parts)), np.int32)
         decoded = " ".join(filter(None, map(self.decoded.__getitem__, parts)))
         if self.chars > REMEMBERED_CHARS:
             self.forget()
@@ -120,7 +119,7 @@ def encode_documents(docs: DataFrame, path: str, text: str = "text") -> DataFram
                 ids, ends, decoded = [], [0], []
                 for value in part.column(text).to_pylist():
                     found, again = encoder.encode(value or "")
-                    ids.append(np.array(found, np.int32))
+                    ids.append(found)
                     ends.append(ends[-1] + len(found))
                     decoded.append(again)
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))

@@ -16,6 +16,11 @@ def whole(text):
     return ids, WHOLE.decode(ids, skip_special_tokens=False)
 
 
+def by_fragments(text):
+    ids, decoded = PARTS.encode(text)
+    return ids.tolist(), decoded
+
+
 def test_cuts_are_white_space():
     assert sorted(certain_cuts(WHOLE)) == ["\t", "\n", "\x0b", "\x0c", "\r", " "]
 
@@ -23,12 +28,12 @@ def test_cuts_are_white_space():
 @settings(max_examples=400, deadline=None)
 @given(st.text(st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from(" \n\t'slldvre<|>endoftx\x1c\x85\xa0́Σİ"))))
 def test_fragments_encode_as_the_whole_text(text):
-    assert PARTS.encode(text) == whole(text)
+    assert by_fragments(text) == whole(text)
 
 
 def test_special_strings_and_contractions():
     for text in ["a<|endoftext|>b we'll I'm 's", "<|start oftext|> <|startoftext|>", "ΟΔΟΣ ΟΔΟΣ. ​ \xa0 x", "don' t"]:
-        assert PARTS.encode(text) == whole(text)
+        assert by_fragments(text) == whole(text)
 
 
 def test_documents(spark):
