@@ -28,6 +28,11 @@ def strip_white_space(text: Column | str) -> Column:
     return F.trim(_col(text), F.lit(WHITE_SPACE))
 
 
+def title_form(title: Column | str) -> Column:
+    """A title for comparing: lower case, one space for every run of Unicode white space, none at the ends."""
+    return F.trim(F.regexp_replace(F.lower(_col(title)), f"[{WHITE_SPACE}]+", " "))
+
+
 def genre_tokens(genres: Column | str) -> Column:
     """Array of genre tokens of a ``;``-separated genre list.
 

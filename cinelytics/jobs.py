@@ -10,13 +10,16 @@ computed in the same plan here; a deployment that stores the ingested tables
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinelytics.config import fresh_dir
 from cinelytics.plans import catalog_reports as cat
 from cinelytics.plans import event_reports as ev
 from cinelytics.plans import ingest
 from cinelytics.plans import meta_reports as meta
 from cinelytics.plans import rating_reports as rat
 from cinelytics.plans import review_reports as rev
-from cinelytics.sources.tables import RawTables
+from cinelytics.plans import scorecards
+from cinelytics.sinks.batch import write_partitioned
+from cinelytics.sources.tables import RawTables, read_stored_reviews
 from cinelytics.streaming import jobs as stream_jobs
 
 
@@ -46,8 +49,6 @@ def latest_movie_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_rating_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete log rows; incomplete rows are written to a quarantine table in
     a fresh folder below the shared checkpoint folder."""
-    from cinelytics.config import fresh_dir
-
     good, quarantine = ingest.split_rating_log(RawTables(spark, tables_dir).rating_log)
     quarantine.write.parquet(fresh_dir(spark, "quarantine/rating_log"))
     return good
@@ -67,6 +68,35 @@ def decode_rating_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.decode_rating_events(RawTables(spark, tables_dir).events)
 
 
+def merge_review_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored reviews after the delivery ``review_reposts`` is merged into them.
+
+    The table and the quarantined delivery rows lie in fresh folders below the
+    shared checkpoint folder.
+    """
+    t = RawTables(spark, tables_dir)
+    path = fresh_dir(spark, "reviews")
+    write_partitioned(_reviews(t), path, "movie")
+    ingest.update_stored_reviews(
+        spark, path, ingest.ingest_reviews(t.review_reposts), fresh_dir(spark, "quarantine/reviews")
+    )
+    return read_stored_reviews(spark, path)
+
+
+def link_movie_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = RawTables(spark, tables_dir)
+    return scorecards.link_movie_tables(t.meta, _catalog(t))
+
+
+def movie_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = RawTables(spark, tables_dir)
+    return scorecards.movie_scorecard(t.meta, _catalog(t), _reviews(t), t.rating_log, t.events)
+
+
+def rating_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rat.rating_user_retention(RawTables(spark, tables_dir).rating_log)
+
+
 # Catalog reports -------------------------------------------------------------
 
 
@@ -343,21 +373,18 @@ def rating_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cinelytics.config import fresh_dir
     from cinelytics.plans.models import movie_recommendations as fit
 
     return fit(RawTables(spark, tables_dir).rating_log, fresh_dir(spark, "models/movie_recommendations"))[0]
 
 
 def review_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cinelytics.config import fresh_dir
     from cinelytics.plans.models import review_sentiment_model as fit
 
     return fit(_reviews(RawTables(spark, tables_dir)), fresh_dir(spark, "models/review_sentiment"))[0]
 
 
 def catalog_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cinelytics.config import fresh_dir
     from cinelytics.plans.models import catalog_rating_model as fit
 
     return fit(_catalog(RawTables(spark, tables_dir)), fresh_dir(spark, "models/catalog_rating"))[0]
@@ -370,7 +397,6 @@ def movie_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cinelytics.config import fresh_dir
     from cinelytics.plans.suite import run_report_suite
 
     t = RawTables(spark, tables_dir)

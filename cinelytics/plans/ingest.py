@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics import schemas
+from cinelytics.config import fresh_dir
 from cinelytics.functions.payload import parse_payload, typed_payload_fields
 from cinelytics.functions.text import movie_from_file_name, parse_review_rating, strip_one_line_break
 from cinelytics.operators.dedupe import keep_greatest
 from cinelytics.operators.joins import salted_join
 from cinelytics.sinks.batch import write_partitioned
-from cinelytics.sources.tables import read_catalog_csv, read_review_files
+from cinelytics.sources.tables import read_catalog_csv, read_review_files, read_stored_reviews
 
 
 def ingest_catalog(raw: DataFrame) -> DataFrame:
@@ -160,3 +161,29 @@ def run_ingest_reviews(spark: SparkSession, src: str, dst: str, fmt: str = "parq
     """Read review CSV files (left untouched), tag rows with their movie and
     store them partitioned by movie, replacing earlier output."""
     write_partitioned(ingest_reviews(read_review_files(spark, src)), dst, "movie", fmt)
+
+
+def merge_review_delivery(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Stored reviews after a later delivery has replaced those of the same movie and user.
+
+    Both are ingested reviews. Names compare exactly. Delivery rows without a
+    username match nothing and are left out; stored ones stay.
+    """
+    named = delivery.where(F.col("username").isNotNull())
+    replaced = named.select("movie", "username").distinct()
+    return stored.join(replaced, ["movie", "username"], "left_anti").select(stored.columns).unionByName(named)
+
+
+def update_stored_reviews(spark: SparkSession, path: str, delivery: DataFrame, quarantine_path: str) -> None:
+    """Merge a delivery into the reviews stored at ``path``, and set its rows without a username aside.
+
+    Only folders of movies that the delivery names are read and replaced. The
+    merged rows are stored elsewhere first, so a run that fails can be repeated.
+    """
+    delivery.where(F.col("username").isNull()).write.mode("overwrite").parquet(quarantine_path)
+    named = delivery.where(F.col("username").isNotNull())
+    stored = read_stored_reviews(spark, path).join(named.select("movie").distinct(), "movie", "left_semi")
+    merged = merge_review_delivery(stored, named)
+    staged = fresh_dir(spark, "merged_reviews")
+    merged.write.parquet(staged)
+    write_partitioned(spark.read.schema(merged.schema).parquet(staged), path, "movie", keep_others=True)

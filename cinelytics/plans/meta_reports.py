@@ -14,15 +14,20 @@ def _positive(c: str) -> F.Column:
     return F.when((col > 0) & ~F.isnan(col.cast("double")), col)
 
 
-def movie_earning_percentage(meta: DataFrame) -> DataFrame:
-    """Revenue as a percentage of budget per movie; 100 is break-even.
+def _revenue() -> F.Column:
+    return F.when(~F.isnan("revenue"), F.col("revenue"))
 
-    Null when the budget is null or 0 or the revenue is null or NaN.
-    """
-    latest = latest_movie_meta(meta)
-    revenue = F.when(~F.isnan("revenue"), F.col("revenue"))
-    pct = F.when((F.col("budget") != 0) & revenue.isNotNull(), revenue / F.col("budget") * 100)
-    return latest.select("id", "original_title", "budget", revenue.alias("revenue"), pct.alias("earning_percentage"))
+
+def earning_percentage() -> F.Column:
+    """Revenue as a percentage of budget; null when the budget is null or 0 or the revenue is null or NaN."""
+    return F.when((F.col("budget") != 0) & _revenue().isNotNull(), _revenue() / F.col("budget") * 100)
+
+
+def movie_earning_percentage(meta: DataFrame) -> DataFrame:
+    """Revenue as a percentage of budget per movie; 100 is break-even."""
+    return latest_movie_meta(meta).select(
+        "id", "original_title", "budget", _revenue().alias("revenue"), earning_percentage().alias("earning_percentage")
+    )
 
 
 def _names(list_column: str) -> F.Column:

@@ -42,17 +42,21 @@ class IndexTarget:
         return opts
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: str, fmt: str = "parquet") -> None:
+def write_partitioned(
+    df: DataFrame, path: str, partition_by: str, fmt: str = "parquet", keep_others: bool = False
+) -> None:
     """Replace the table at ``path`` with ``df``, one folder per value of
     ``partition_by``.
 
     Rows are range-partitioned on the partition column and a row hash first, so
     each task writes few folders and a value holding a third of all rows is
-    still split across several tasks and files.
+    still split across several tasks and files. With ``keep_others``, only the
+    folders of values that occur in ``df`` are replaced.
     """
     spread = F.xxhash64(*[F.col(c) for c in df.columns if c != partition_by])
     laid_out = df.repartitionByRange(F.col(partition_by), spread).sortWithinPartitions(partition_by)
     writer = laid_out.write.mode("overwrite").partitionBy(partition_by).format(fmt)
+    writer = writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS)
     writer.save(path)

@@ -95,6 +95,10 @@ class RawTables:
     def reviews(self) -> DataFrame:
         return self._read("movie_reviews")
 
+    @property
+    def review_reposts(self) -> DataFrame:
+        return self._read("review_reposts")
+
     @property
     def meta(self) -> DataFrame:
         return self._read("movie_meta")

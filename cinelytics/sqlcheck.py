@@ -14,7 +14,7 @@ from pathlib import Path
 
 import pandas as pd
 
-TABLES = ("movie_catalog", "movie_reviews", "movie_meta", "rating_log", "rating_events")
+TABLES = ("movie_catalog", "movie_reviews", "movie_meta", "rating_log", "rating_events", "review_reposts")
 
 _ROOT = Path(__file__).resolve().parent
 
