@@ -39,11 +39,11 @@ def heavy_hitter_titles(events: DataFrame, min_share: float = 0.01) -> DataFrame
     """Titles drawing at least ``min_share`` of all titled messages.
 
     Counts are exact: a partial aggregate per title is cheaper than a sketch
-    here. The total is a scalar subquery, evaluated once.
+    here. The total is the sum of these counts, so messages are decoded once.
     """
     titled = decode_rating_events(events).select("original_title").where(F.col("original_title").isNotNull())
-    total = titled.agg(F.count(F.lit(1))).scalar()
     counts = titled.groupBy("original_title").agg(F.count(F.lit(1)).alias("messages"))
+    total = counts.agg(F.sum("messages")).scalar()
     return counts.select("original_title", "messages", (F.col("messages") / total).alias("share")).where(
         F.col("share") >= F.lit(min_share)
     )

@@ -234,27 +234,28 @@ def duplicate_review_texts(reviews: DataFrame, min_length: int = 20) -> DataFram
     """Review texts (trimmed, lower-cased) posted in at least two distinct
     (movie, username) pairs.
 
-    A first aggregate over a 256-bit digest of each text keeps only digests
-    seen twice or more, so texts that occur once are never shuffled in full.
+    Everything is counted by a 256-bit digest of the text. Only texts that
+    qualify are shuffled in full, once per task.
     """
     form = F.lower(strip_white_space("review"))
-    texts = reviews.select(form.alias("text"), "movie", "username")
-    keyed = texts.select(
-        "*", F.when(F.length("text") >= min_length, F.sha2("text", 256)).alias("_digest")
+    keyed = (
+        reviews.select(form.alias("text"), "movie", "username")
+        .where(F.length("text") >= min_length)
+        .withColumn("_digest", F.sha2("text", 256))
     )
-    repeated = keyed.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-    candidates = keyed.join(repeated.select("_digest"), "_digest", "left_semi")
-    pair = F.to_json(F.struct("movie", "username"), {"ignoreNullFields": "false"})
-    return (
-        candidates.groupBy("text")
+    pairs = keyed.groupBy("_digest", "movie", "username").agg(F.count(F.lit(1)).alias("_n"))
+    counted = (
+        pairs.groupBy("_digest")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(pair).alias("pairs"),
+            F.sum("_n").alias("rows"),
+            F.count(F.lit(1)).alias("pairs"),
             F.count_distinct("movie").alias("movies"),
             F.count_distinct("username").alias("users"),
         )
         .where(F.col("pairs") >= 2)
     )
+    texts = keyed.join(counted.select("_digest"), "_digest", "left_semi").groupBy("_digest").agg(F.first("text").alias("text"))
+    return texts.join(counted, "_digest").select("text", "rows", "pairs", "movies", "users")
 
 
 def approx_rating_quantiles(reviews: DataFrame, catalog: DataFrame, accuracy: int = 10000) -> DataFrame:
