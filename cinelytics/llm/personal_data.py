@@ -114,23 +114,31 @@ def _near_words(found: DataFrame) -> DataFrame:
     )
 
 
+def _text_words(docs: DataFrame) -> DataFrame:
+    """``(text_hash, words)``: the distinct words of every distinct text."""
+    in_text = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
+    return docs.select("text_hash", "text").dropDuplicates(["text_hash"]).select("text_hash", in_text.alias("words"))
+
+
 def revealing_words(docs: DataFrame, found: DataFrame, limit: float = 0.9, support: int = 3) -> DataFrame:
     """``(doc_id, text_hash, words)``: the words of a document that disclose a value in it.
 
     ``found`` has doc_id, text_hash and spans of every document. A word
     discloses a value if they stand side by side in ``support`` different texts
     at least, and their mutual information reaches ``limit`` of the value's
-    information content. All documents count for how common a word is; equal
-    texts count once for how often a value has it as a neighbour.
+    information content. All counts are of distinct texts, so
+    copies make neither a word nor a value look common.
     """
-    total = F.lit(float(max(found.count(), 1)))
+    texts = stored(_text_words(docs), "text_words")
+    total = F.lit(float(max(texts.count(), 1)))
     held = found.where(F.size("spans") > 0)
     near = stored(_near_words(held), "near_words")
     together = near.groupBy("value", "word").agg(F.count_distinct("text_hash").alias("both")).where(F.col("both") >= support)
     together = stored(together, "near_pairs")
-    in_text = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
     words = (
-        join_lookup(docs.select("doc_id", F.explode(in_text).alias("word")), together.select("word").distinct(), ["word"], ["doc_id"], "left_semi")
+        join_lookup(
+            texts.select("text_hash", F.explode("words").alias("word")), together.select("word").distinct(), ["word"], ["text_hash"], "left_semi"
+        )
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n_word"))
     )
@@ -164,7 +172,7 @@ def disclosures(docs: DataFrame, limit: float = 0.9, support: int = 3) -> DataFr
     placed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     found = stored(find_personal_data(placed).drop("text"), "personal_data")
     spans = F.concat(*[f"found.{kind}" for kind in PATTERNS])
-    words = revealing_words(docs, found.select("doc_id", "text_hash", spans.alias("spans")), limit, support)
+    words = revealing_words(placed, found.select("doc_id", "text_hash", spans.alias("spans")), limit, support)
     place = F.struct("doc_id", "text_hash")
     words = stored(words.select(place.alias("_place"), "words"), "revealing_words")
     terms = _matches(F.col("text"), _any_of("words"), "term", len(PATTERNS))
@@ -196,7 +204,7 @@ def _masked(text: Column, kind: str) -> Column:
     def joined(found: Column) -> Column:
         def after(i: Column) -> Column:
             value = F.get(found, i)
-            return F.coalesce(F.when(_valid(kind, value), F.lit(MASKS[kind])).otherwise(value), F.lit(""))
+            return F.coalesce(F.when(value.isNotNull() & _valid(kind, value), F.lit(MASKS[kind])).otherwise(value), F.lit(""))
 
         return F.array_join(F.transform(F.split(text, pattern, -1), lambda gap, i: F.concat(gap, after(i))), "")
 

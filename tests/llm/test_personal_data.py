@@ -89,3 +89,12 @@ def test_revealing_words(spark):
     clean = {r.doc_id: r.text for r in sanitize(docs, limit=0.85).collect()}
     assert clean[1] == "  number 1 writes from [EMAIL] about the weather." and clean[7] == rows[7][1] and clean[61] is None
     assert disclosures(docs.where("false")).collect() == []
+
+
+def test_copies_do_not_hide_disclosures(spark):
+    # A name and an address made up for the test.
+    rows = [(i, f"Some words about the weather, number {i}.") for i in range(500)]
+    rows += [(500 + i, f"Words by Quillfeather, quill@hospital.org, number {i % 3}.") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.words for r in disclosures(docs).collect()}
+    assert all(found[i] == (["quillfeather"] if i >= 500 else None) for i in range(800))
