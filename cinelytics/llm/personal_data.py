@@ -4,9 +4,12 @@ Patterns find addresses and numbers. Masking these is not enough when a word nex
 to them nearly always goes with the same person. How much a word reveals is
 measured on the corpus: the pointwise mutual information of word and value, as a
 share of the value's own information content. At 1 the word occurs only where
-the value does, and reading it is as good as reading the value.
+the value does, and reading it is as good as reading the value. Few texts are weak
+evidence, so the estimate leans towards what chance alone would give.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,8 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", "card": r"(?:[0-9]
 MASKS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]"}
 #: Words that may give a person away: three letters or more between white space or punctuation.
 WORD = r"(?<![\p{L}\p{N}@.])\p{L}{3,}+(?![\p{N}@])"
+#: Texts with a word that count as if the value stood in them by chance alone.
+PRIOR = 0.5
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string,before:string,after:string>>"
 
 
@@ -120,20 +125,26 @@ def _text_words(docs: DataFrame) -> DataFrame:
     return docs.select("text_hash", "text").dropDuplicates(["text_hash"]).select("text_hash", in_text.alias("words"))
 
 
-def revealing_words(docs: DataFrame, found: DataFrame, limit: float = 0.9, support: int = 3) -> DataFrame:
+def _mutual_information(both: Column, n_word: Column, n_value: Column, total: Column) -> Column:
+    """Pointwise, of a word and a value that share ``both`` of ``total`` texts, with :data:`PRIOR` texts of chance."""
+    by_chance = n_value / total
+    return F.log((both + PRIOR * by_chance) / (n_word + PRIOR) / by_chance)
+
+
+def revealing_words(docs: DataFrame, found: DataFrame, limit: float = 0.9) -> DataFrame:
     """``(doc_id, text_hash, words)``: the words of a document that disclose a value in it.
 
     ``found`` has doc_id, text_hash and spans of every document. A word
-    discloses a value if they stand side by side in ``support`` different texts
-    at least, and their mutual information reaches ``limit`` of the value's
-    information content. All counts are of distinct texts, so
+    discloses a value if they stand side by side and their mutual information
+    reaches ``limit`` of the value's information content. One text is enough if
+    both are rare. All counts are of distinct texts, so
     copies make neither a word nor a value look common.
     """
     texts = stored(_text_words(docs), "text_words")
     total = F.lit(float(max(texts.count(), 1)))
     held = found.where(F.size("spans") > 0)
     near = stored(_near_words(held), "near_words")
-    together = near.groupBy("value", "word").agg(F.count_distinct("text_hash").alias("both")).where(F.col("both") >= support)
+    together = near.groupBy("value", "word").agg(F.count_distinct("text_hash").alias("both"))
     together = stored(together, "near_pairs")
     words = (
         join_lookup(
@@ -148,7 +159,7 @@ def revealing_words(docs: DataFrame, found: DataFrame, limit: float = 0.9, suppo
         .agg(F.count_distinct("text_hash").alias("n_value"))
     )
     information = F.log(total / F.col("n_value"))
-    mutual = F.log(total * F.col("both") / (F.col("n_value") * F.greatest("n_word", "both")))
+    mutual = _mutual_information(F.col("both"), F.greatest("n_word", "both"), F.col("n_value"), total)
     disclosing = together.join(words, "word").join(values, "value").where((information > 0) & (mutual >= limit * information))
     return (
         join_lookup(near, disclosing.select("value", "word"), ["value", "word"], ["doc_id", "text_hash"], "left_semi")
@@ -162,7 +173,7 @@ def _any_of(words: str) -> Column:
     return F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])"))
 
 
-def disclosures(docs: DataFrame, limit: float = 0.9, support: int = 3) -> DataFrame:
+def disclosures(docs: DataFrame, limit: float = 0.9) -> DataFrame:
     """``(doc_id, found, terms, words)`` per row of ``docs``.
 
     ``found`` is that of :func:`find_personal_data`, ``words`` the revealing
@@ -172,7 +183,7 @@ def disclosures(docs: DataFrame, limit: float = 0.9, support: int = 3) -> DataFr
     placed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     found = stored(find_personal_data(placed).drop("text"), "personal_data")
     spans = F.concat(*[f"found.{kind}" for kind in PATTERNS])
-    words = revealing_words(placed, found.select("doc_id", "text_hash", spans.alias("spans")), limit, support)
+    words = revealing_words(placed, found.select("doc_id", "text_hash", spans.alias("spans")), limit)
     place = F.struct("doc_id", "text_hash")
     words = stored(words.select(place.alias("_place"), "words"), "revealing_words")
     terms = _matches(F.col("text"), _any_of("words"), "term", len(PATTERNS))
@@ -186,16 +197,18 @@ def disclosures(docs: DataFrame, limit: float = 0.9, support: int = 3) -> DataFr
     )
 
 
-def sanitize(docs: DataFrame, limit: float = 0.9, support: int = 3) -> DataFrame:
+def sanitize(docs: DataFrame, limit: float = 0.9) -> DataFrame:
     """``docs`` with personal data generalised to its kind, as in ``[EMAIL]``, and revealing words removed."""
     place = F.struct("doc_id", "text_hash")
-    words = disclosures(docs, limit, support).where("words is not null").select(place.alias("_place"), F.col("words").alias("_words"))
+    words = disclosures(docs, limit).where("words is not null").select(place.alias("_place"), F.col("words").alias("_words"))
     placed = docs.withColumn("_place", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    text = F.when(F.col("_words").isNull(), F.col("text")).otherwise(F.regexp_replace("text", _any_of("_words"), F.lit("")))
-    masked = join_lookup(placed, words.distinct(), ["_place"], ["_place"]).withColumn("text", text)
+    masked = join_lookup(placed, words.distinct(), ["_place"], ["_place"])
     for kind in PATTERNS:
         masked = masked.withColumn("text", _masked(F.col("text"), kind))
-    return masked.select(docs.columns)
+    # Words go last, as an address that lost its name would no longer be found; masks are put back as they are.
+    masks = "|".join(re.escape(mask) for mask in MASKS.values())
+    cleared = F.regexp_replace("text", F.concat(F.lit(f"({masks})|"), _any_of("_words")), F.lit("$1"))
+    return masked.withColumn("text", F.when(F.col("_words").isNull(), F.col("text")).otherwise(cleared)).select(docs.columns)
 
 
 def _masked(text: Column, kind: str) -> Column:

@@ -98,3 +98,14 @@ def test_copies_do_not_hide_disclosures(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r.words for r in disclosures(docs).collect()}
     assert all(found[i] == (["quillfeather"] if i >= 500 else None) for i in range(800))
+
+
+def test_values_that_occur_once(spark):
+    # Names and addresses made up for the test.
+    rows = [(i, f"Some words about the weather, number {i}.") for i in range(500)]
+    rows += [(500, "Some words by Quillfeather, quillfeather@hospital.org about the weather."), (501, "Email weather, a@b.org")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.words for r in disclosures(docs).collect()}
+    assert found.pop(500) == ["quillfeather"] and found.pop(501) == ["email"] and set(found.values()) == {None}
+    clean = {r.doc_id: r.text for r in sanitize(docs).collect()}
+    assert clean[500] == "Some words by , [EMAIL] about the weather." and clean[501] == " weather, [EMAIL]"
