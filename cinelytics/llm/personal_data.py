@@ -1,7 +1,7 @@
 """Personal data in texts, and the words that give it away.
 
-Patterns find addresses and numbers. Masking these is not enough when a word next
-to them nearly always goes with the same person. How much a word reveals is
+Patterns find addresses and numbers. Masking these is not enough when a word in the
+same text nearly always goes with the same person. How much a word reveals is
 measured on the corpus: the pointwise mutual information of word and value, as a
 share of the value's own information content. At 1 the word occurs only where
 the value does, and reading it is as good as reading the value. Few texts are weak
@@ -31,7 +31,7 @@ MASKS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]"}
 WORD = r"(?<![\p{L}\p{N}@.])\p{L}{3,}+(?![\p{N}@])"
 #: Texts with a word that count as if the value stood in them by chance alone.
 PRIOR = 0.5
-SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string,before:string,after:string>>"
+SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
 def _luhn(digits: Column) -> Column:
@@ -56,8 +56,8 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, pattern: Column, kind: str, rank: int, reach: int = 0) -> Column:
-    """All matches with their places, and ``reach`` characters on either side.
+def _matches(text: Column, pattern: Column, kind: str, rank: int) -> Column:
+    """All matches with their places.
 
     The places follow from the lengths of the matches and of the texts between
     them, so the text is not searched again for each.
@@ -68,8 +68,8 @@ def _matches(text: Column, pattern: Column, kind: str, rank: int, reach: int = 0
         start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
 
         def add(state: Column, i: Column) -> Column:
-            value, before, after = F.get(found, i), F.get(gaps, i), F.get(gaps, i + 1)
-            begin = state["at"] + F.length(before)
+            value = F.get(found, i)
+            begin = state["at"] + F.length(F.get(gaps, i))
             end = begin + F.length(value)
             span = F.struct(
                 begin.alias("start"),
@@ -77,8 +77,6 @@ def _matches(text: Column, pattern: Column, kind: str, rank: int, reach: int = 0
                 end.alias("end"),
                 F.lit(kind).alias("kind"),
                 value.alias("value"),
-                F.right(before, F.lit(reach)).alias("before"),
-                F.left(after, F.lit(reach)).alias("after"),
             )
             return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).cast(SPAN).alias("spans"))
 
@@ -92,39 +90,41 @@ def _matches(text: Column, pattern: Column, kind: str, rank: int, reach: int = 0
     )
 
 
-def find_personal_data(docs: DataFrame, reach: int = 60) -> DataFrame:
+def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with ``found``: per kind the spans of e-mail and IP addresses, card and phone numbers.
 
     Matches of one kind are leftmost and do not overlap; those of two kinds may.
     Addresses with a part over 255, cards of other than 14 to 19 digits or with a
     wrong check digit and phones of other than 10 to 15 digits are dropped.
-    Places count code points. ``before`` and ``after`` hold up to ``reach``
-    characters beside a match. A null text has no matches; a column named
+    Places count code points. A null text has no matches; a column named
     ``found`` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
     kinds = []
     for rank, (kind, pattern) in enumerate(PATTERNS.items()):
         hint = F.contains(text, F.lit("@")) if kind == "email" else text.rlike(HINTS[kind])
-        spans = F.filter(_matches(text, F.lit(pattern), kind, rank, reach), lambda s: _valid(kind, s["value"]))
+        spans = F.filter(_matches(text, F.lit(pattern), kind, rank), lambda s: _valid(kind, s["value"]))
         kinds.append(F.when(hint, spans).otherwise(F.array().cast(SPAN)).alias(kind))
     return docs.withColumn("found", F.struct(*kinds))
 
 
-def _near_words(found: DataFrame) -> DataFrame:
-    """``(doc_id, text_hash, value, word)`` of the words beside each value."""
-    beside = F.lower(F.concat_ws(" ", "s.before", "s.after"))
-    return found.select("doc_id", "text_hash", F.explode("spans").alias("s")).select(
-        "doc_id", "text_hash", "s.value", F.explode(F.array_distinct(F.regexp_extract_all(beside, F.lit(WORD), 0))).alias("word")
-    )
-
-
 def _text_words(docs: DataFrame) -> DataFrame:
-    """``(text_hash, words)``: the distinct words of every distinct text."""
-    in_text = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
+    """``(text_hash, words)``: the distinct words of every distinct text, without those inside e-mail addresses."""
+    plain = F.when(F.contains("text", F.lit("@")), F.regexp_replace("text", PATTERNS["email"], " ")).otherwise(F.col("text"))
+    in_text = F.array_distinct(F.regexp_extract_all(F.lower(plain), F.lit(WORD), 0))
     return docs.select("text_hash", "text").dropDuplicates(["text_hash"]).select("text_hash", in_text.alias("words"))
 
 
+def _spread(items: DataFrame, name: str) -> DataFrame:
+    """Per item of column ``name``: in how many texts it stands, and a number for the set of these texts.
+
+    Items with the same set have the same counts with anything else, so one pair
+    can stand for all of them.
+    """
+    same = F.xxhash64(F.bit_xor("text_hash"), F.bit_xor(F.xxhash64("text_hash")))
+    return items.groupBy(name).agg(F.count(F.lit(1)).alias(f"n_{name}"), same.alias(f"{name}_set"))
+
+
 def _mutual_information(both: Column, n_word: Column, n_value: Column, total: Column) -> Column:
     """Pointwise, of a word and a value that share ``both`` of ``total`` texts, with :data:`PRIOR` texts of chance."""
     by_chance = n_value / total
@@ -132,40 +132,43 @@ def _mutual_information(both: Column, n_word: Column, n_value: Column, total: Co
 
 
 def revealing_words(docs: DataFrame, found: DataFrame, limit: float = 0.9) -> DataFrame:
-    """``(doc_id, text_hash, words)``: the words of a document that disclose a value in it.
+    """``(text_hash, words)``: the words of a text that disclose a value in it.
 
-    ``found`` has doc_id, text_hash and spans of every document. A word
-    discloses a value if they stand side by side and their mutual information
-    reaches ``limit`` of the value's information content. One text is enough if
-    both are rare. All counts are of distinct texts, so
-    copies make neither a word nor a value look common.
+    ``docs`` has text_hash and text, ``found`` text_hash and spans of every
+    document. A word discloses a value if they stand anywhere in the same texts
+    and their mutual information reaches ``limit`` of the value's information
+    content. One text is enough if both are rare. All counts are of distinct
+    texts, so copies make neither a word nor a value look common.
     """
     texts = stored(_text_words(docs), "text_words")
     total = F.lit(float(max(texts.count(), 1)))
-    held = found.where(F.size("spans") > 0)
-    near = stored(_near_words(held), "near_words")
-    together = near.groupBy("value", "word").agg(F.count_distinct("text_hash").alias("both"))
-    together = stored(together, "near_pairs")
-    words = (
-        join_lookup(
-            texts.select("text_hash", F.explode("words").alias("word")), together.select("word").distinct(), ["word"], ["text_hash"], "left_semi"
-        )
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n_word"))
+    held = stored(found.select("text_hash", F.explode("spans.value").alias("value")).distinct(), "text_values")
+    values = stored(_spread(held, "value"), "values")
+    words = stored(_spread(texts.select("text_hash", F.explode("words").alias("word")), "word"), "words")
+
+    def discloses(both: Column, n_value: Column) -> Column:
+        information = F.log(total / n_value)
+        return (information > 0) & (_mutual_information(both, F.col("n_word"), n_value, total) >= limit * information)
+
+    # The best partner of a word stands in just its texts, or else is the most common value.
+    most = F.lit(values.agg(F.max("n_value")).first()[0] or 1)
+    partner = F.least("n_word", most)
+    rare = discloses(partner, partner)
+    in_held = join_lookup(texts, held.select("text_hash").distinct(), ["text_hash"], ["text_hash"], "left_semi")
+    near = join_lookup(
+        in_held.select("text_hash", F.explode("words").alias("word")), words.where(~rare).select("word"), ["word"], ["text_hash"], "left_anti"
     )
-    values = (
-        held.select("text_hash", F.explode("spans.value").alias("value"))
-        .groupBy("value")
-        .agg(F.count_distinct("text_hash").alias("n_value"))
-    )
-    information = F.log(total / F.col("n_value"))
-    mutual = _mutual_information(F.col("both"), F.greatest("n_word", "both"), F.col("n_value"), total)
-    disclosing = together.join(words, "word").join(values, "value").where((information > 0) & (mutual >= limit * information))
-    return (
-        join_lookup(near, disclosing.select("value", "word"), ["value", "word"], ["doc_id", "text_hash"], "left_semi")
-        .groupBy("doc_id", "text_hash")
-        .agg(F.sort_array(F.collect_set("word")).alias("words"))
+    near = stored(near.join(words.where(rare), "word"), "near_words")
+    value_sets = join_lookup(held, values, ["value"], ["text_hash"], "inner").select("text_hash", "value_set", "n_value").distinct()
+    pairs = stored(near.select("text_hash", "word_set", "n_word").distinct().join(value_sets, "text_hash"), "near_pairs")
+    disclosing = (
+        pairs.groupBy("value_set", "word_set", "n_value", "n_word")
+        .agg(F.count(F.lit(1)).alias("both"))
+        .where(discloses(F.col("both"), F.col("n_value")))
+        .select("value_set", "word_set")
     )
+    marked = join_lookup(pairs, disclosing, ["value_set", "word_set"], ["text_hash"], "left_semi").select("text_hash", "word_set").distinct()
+    return near.join(marked, ["text_hash", "word_set"], "left_semi").groupBy("text_hash").agg(F.sort_array(F.collect_set("word")).alias("words"))
 
 
 def _any_of(words: str) -> Column:
@@ -183,16 +186,15 @@ def disclosures(docs: DataFrame, limit: float = 0.9) -> DataFrame:
     placed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     found = stored(find_personal_data(placed).drop("text"), "personal_data")
     spans = F.concat(*[f"found.{kind}" for kind in PATTERNS])
-    words = revealing_words(placed, found.select("doc_id", "text_hash", spans.alias("spans")), limit)
-    place = F.struct("doc_id", "text_hash")
-    words = stored(words.select(place.alias("_place"), "words"), "revealing_words")
+    words = revealing_words(placed, found.select("text_hash", spans.alias("spans")), limit)
+    words = stored(words, "revealing_words")
     terms = _matches(F.col("text"), _any_of("words"), "term", len(PATTERNS))
     marked = (
-        join_lookup(placed.withColumn("_place", place), words, ["_place"], ["_place"], "inner")
-        .select("_place", "words", terms.alias("terms"))
-        .distinct()
+        join_lookup(placed, words, ["text_hash"], ["doc_id"], "inner")
+        .dropDuplicates(["text_hash"])
+        .select("text_hash", "words", terms.alias("terms"))
     )
-    return join_lookup(found.withColumn("_place", place), marked, ["_place"], ["_place"]).select(
+    return join_lookup(found, marked, ["text_hash"], ["doc_id"]).select(
         "doc_id", "text_hash", "found", F.coalesce("terms", F.array().cast(SPAN)).alias("terms"), "words"
     )
 

@@ -109,3 +109,12 @@ def test_values_that_occur_once(spark):
     assert found.pop(500) == ["quillfeather"] and found.pop(501) == ["email"] and set(found.values()) == {None}
     clean = {r.doc_id: r.text for r in sanitize(docs).collect()}
     assert clean[500] == "Some words by , [EMAIL] about the weather." and clean[501] == " weather, [EMAIL]"
+
+
+def test_words_far_from_the_value(spark):
+    # A name and an address made up for the test; parts of an address are no words of the text.
+    rows = [(i, f"Some words about the weather, number {i}.") for i in range(500)]
+    rows += [(500, "Quillfeather: " + "some words about the weather " * 50 + "1.2.3.4 q@old-hospital.org")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.words for r in disclosures(docs).collect()}
+    assert found.pop(500) == ["quillfeather"] and set(found.values()) == {None}
