@@ -21,6 +21,8 @@ CUTOFFS = {
     "dup_line_share": [0.8, 0.6, 0.5, 0.4, 0.3, 0.2],
     "repeat_share": [0.45, 0.4, 0.35, 0.3, 0.25, 0.2],
 }
+#: The order in which the rules are tightened together: each by one cutoff in turn.
+PATH = [(rule, cuts[step]) for step in range(max(map(len, CUTOFFS.values()))) for rule, cuts in CUTOFFS.items() if step < len(cuts)]
 
 
 def _repeated_words(w: Column) -> Column:
@@ -137,50 +139,53 @@ def controlled_cutoffs(holdout: DataFrame, stratum: str, risk: float = 0.05, err
 
     ``holdout`` has the stratum, the ``counts`` of :func:`text_counts` and a
     boolean ``good``. With probability 1 - ``error`` no stratum loses more than
-    ``risk`` of its good documents to the rules together: ``risk`` is shared out
-    among the rules, ``error`` among all tests of a stratum and rule (Bonferroni),
-    and the cutoffs of a rule are tested in a fixed order, lenient first, up to
-    the first that fails, which costs no further correction. Among the safe
-    cutoffs the one that separates good from bad best wins, the more lenient on
-    a tie; a rule that catches no bad document stays off.
+    ``risk`` of its good documents to the rules together. The rules are tested
+    together along :data:`PATH`, up to the first step that fails; as the order is
+    fixed, this needs no correction, and ``error`` is shared out among the strata
+    only. Any cutoffs up to there are safe, since laxer ones lose no more. Among
+    these, the one that separates good from bad best wins for each rule, the more
+    lenient on a tie; a rule that catches no bad document stays off.
     """
     rules = shares()
+    hits = [rules[rule] > cut for rule, cut in PATH]
+    # A document that one step rejects is rejected by all later ones.
+    first = F.coalesce(*[F.when(hit, F.lit(at)) for at, hit in enumerate(hits)], F.lit(len(PATH)))
     cases = F.explode(
         F.array(
             *[
-                F.struct(F.lit(rule).alias("rule"), F.lit(step).alias("step"), F.lit(cut).alias("cutoff"), (rules[rule] > cut).alias("hit"))
-                for rule, cuts in CUTOFFS.items()
-                for step, cut in enumerate(cuts)
+                F.struct(F.lit(at).alias("at"), F.lit(rule).alias("rule"), F.lit(cut).alias("cutoff"), hit.alias("hit"))
+                for at, ((rule, cut), hit) in enumerate(zip(PATH, hits))
             ]
         )
     )
     counted = (
-        holdout.select(F.col(stratum).alias("stratum"), "good", cases.alias("c"))
-        .groupBy("stratum", "c.rule", "c.step", "c.cutoff")
+        holdout.select(F.col(stratum).alias("stratum"), "good", first.alias("first"), cases.alias("c"))
+        .groupBy("stratum", "c.at", "c.rule", "c.cutoff")
         .agg(
             F.count_if("good").alias("n_good"),
+            F.count_if(F.col("good") & (F.col("first") <= F.col("c.at"))).alias("lost_together"),
             F.count_if(F.col("good") & F.col("c.hit")).alias("lost"),
             F.count_if(~F.col("good")).alias("n_bad"),
             F.count_if(~F.col("good") & F.col("c.hit")).alias("caught"),
         )
     )
-    tests = counted.agg(F.count_distinct("stratum") * len(CUTOFFS)).scalar()
-    each = risk / len(CUTOFFS)
+    strata = counted.agg(F.count_distinct("stratum")).scalar()
     # Above the expected number of losses the tail is no less than about a half: no need to sum it.
-    chance = F.when(F.col("lost") <= F.col("n_good") * each, binomial_tail(F.col("lost"), F.col("n_good"), each))
-    tested = counted.withColumn("safe", F.coalesce(chance <= F.lit(error) / tests, F.lit(False)))
+    few = F.col("lost_together") <= F.col("n_good") * risk
+    chance = F.when(few, binomial_tail(F.col("lost_together"), F.col("n_good"), risk))
+    tested = counted.withColumn("safe", F.coalesce(chance <= F.lit(error) / strata, F.lit(False)))
     gain = F.try_divide("x.caught", "x.n_bad") - F.try_divide("x.lost", "x.n_good")
-    ladder = tested.groupBy("stratum", "rule").agg(
-        F.min(F.when(~F.col("safe"), F.col("step"))).alias("failed"),
-        F.collect_list(F.struct("step", "cutoff", "caught", "n_bad", "lost", "n_good")).alias("steps"),
+    path = tested.groupBy("stratum").agg(
+        F.min(F.when(~F.col("safe"), F.col("at"))).alias("failed"),
+        F.collect_list(F.struct("at", "rule", "cutoff", "caught", "n_bad", "lost", "n_good")).alias("steps"),
     )
     best = (
-        ladder.select("stratum", "rule", "failed", F.explode("steps").alias("x"))
-        .where(F.col("failed").isNull() | (F.col("x.step") < F.col("failed")))
+        path.select("stratum", "failed", F.explode("steps").alias("x"))
+        .where(F.col("failed").isNull() | (F.col("x.at") < F.col("failed")))
         .withColumn("gain", gain)
         .where("gain > 0")
-        .groupBy("stratum", "rule")
-        .agg(F.max_by("x.cutoff", F.struct("gain", -F.col("x.step"))).alias("cutoff"))
+        .groupBy("stratum", F.col("x.rule").alias("rule"))
+        .agg(F.max_by("x.cutoff", F.struct("gain", -F.col("x.at"))).alias("cutoff"))
     )
     return best.groupBy("stratum").pivot("rule", list(CUTOFFS)).agg(F.first("cutoff"))
 

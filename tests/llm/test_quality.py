@@ -1,7 +1,7 @@
 import random
 import re
 
-from cinelytics.llm.quality import text_counts
+from cinelytics.llm.quality import controlled_cutoffs, text_counts
 
 
 def plain_counts(text):
@@ -23,3 +23,18 @@ def test_counts_match_plain_ones(spark):
     for r in text_counts(docs).collect():
         c = r.counts
         assert (c.n_words, c.word_chars, c.n_symbols, c.n_dup_lines, c.n_repeat_words) == plain_counts(r.text), r.text
+
+
+def test_cutoffs_need_few_labels(spark):
+    # 59 good labels without a loss prove a risk of 5 % at an error of 5 %; two strata need 72.
+    counts = "n_words long, word_chars long, n_symbols long, n_capitals long, n_lines long, n_dup_lines long, n_repeat_words long"
+
+    def cutoffs(sizes, lost=0):
+        rows = [(s, True, (100, 500, 100 if i < lost else 0, 5, 10, 0, 0)) for s, n in sizes.items() for i in range(n)]
+        rows += [(s, False, (100, 500, 40, 5, 10, 0, 0)) for s in sizes for _ in range(5)]
+        found = controlled_cutoffs(spark.createDataFrame(rows, f"lang string, good boolean, counts struct<{counts.replace(' long', ':long')}>"), "lang")
+        return {r.stratum: (r.symbol_share, r.capital_share, r.dup_line_share, r.repeat_share) for r in found.collect()}
+
+    assert cutoffs({"en": 59}) == {"en": (0.05, None, None, None)} and cutoffs({"en": 58}) == {}
+    assert cutoffs({"en": 72, "de": 71}) == {"en": (0.05, None, None, None)}
+    assert cutoffs({"en": 59}, lost=1) == {}
