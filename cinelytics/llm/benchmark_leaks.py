@@ -1,8 +1,9 @@
 """Documents that contain benchmark questions, also with other numbers, names or units.
 
 Texts are reduced to templates: numbers, names and units become typed slots, all
-other words stay. Windows of a few template tokens are joined by hash between
-benchmark and documents. Matches that line up must also agree on their slots:
+other words stay. Neighbouring slots of one type are one, so a name or number may have
+any number of words. Windows of a few template tokens are joined by hash between
+benchmark and documents. Matches that line up, give or take a few words, must also agree on their slots:
 where the question has the same value twice, so must the document.
 """
 
@@ -55,7 +56,6 @@ class Templates:
     """Turns batches of texts into windows of template tokens."""
 
     def __init__(self, window: int):
-        self.window = window
         self.weights = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(window)], np.uint64)
         self.known: dict[str, tuple[int, int, bool]] = {}
 
@@ -82,23 +82,36 @@ class Templates:
         after_number = np.zeros(len(kind), bool)
         after_number[1:] = (kind[:-1] == NUMBER) & (text[1:] == text[:-1])
         slot = (kind == NUMBER) | ((kind == UNIT) & after_number) | ((kind == NAME) & ~first)
+        joins = np.zeros(len(kind), bool)  # the slot before it
+        joins[1:] = slot[1:] & slot[:-1] & (kind[1:] == kind[:-1]) & (text[1:] == text[:-1])
+        begin = np.flatnonzero(~joins)
+        if len(begin) < len(kind):
+            place = np.arange(len(kind)) - np.repeat(begin, np.diff(np.append(begin, len(kind))))
+            value = np.add.reduceat(word * (place.astype(np.uint64) * self.weights[0] + np.uint64(1)), begin)
+            kind, word, text, slot = kind[begin], value, text[begin], slot[begin]
         return text, np.where(slot, kind.astype(np.uint64), word), word, slot
 
-    def windows(self, texts: pa.Array, passes: np.ndarray | None = None) -> dict[str, np.ndarray]:
-        """Windows with at least as many words as slots; ``passes`` holds the hash bits to keep."""
-        text, code, word, slot = self.tokens(texts)
-        n = max(0, len(text) - self.window + 1)
+    def windows(self, tokens: tuple, rows: int, length: int, whole: bool, passes: np.ndarray | None = None) -> dict[str, np.ndarray]:
+        """Windows of ``length`` tokens with at least as many words as slots.
+
+        ``tokens`` are those of ``rows`` texts. With ``whole``, only texts of just
+        this length have a window; ``passes`` holds the hash bits to keep.
+        """
+        text, code, word, slot = tokens
+        n = max(0, len(text) - length + 1)
         digest, slots = np.zeros(n, np.uint64), np.zeros(n, np.int8)
-        for k, weight in enumerate(self.weights):
+        for k, weight in enumerate(self.weights[:length]):
             digest += (code[k : k + n] ^ (code[k : k + n] >> np.uint64(31))) * weight
             slots += slot[k : k + n]
         digest ^= digest >> np.uint64(32)
-        good = (text[:n] == text[self.window - 1 :][:n]) & (2 * slots <= self.window)
+        good = (text[:n] == text[length - 1 :][:n]) & (2 * slots <= length)
+        if whole:
+            good &= np.bincount(text, minlength=rows)[text[:n]] == length
         if passes is not None:
             good &= passes[(digest & np.uint64(FILTER_BITS - 1)).astype(np.int64)]
         at = np.flatnonzero(good)
-        starts = np.searchsorted(text, np.arange(len(texts)))
-        inside = at[:, None] + np.arange(self.window)
+        starts = np.searchsorted(text, np.arange(rows))
+        inside = at[:, None] + np.arange(length)
         return {
             "row": text[at],
             "position": at - starts[text[at]],
@@ -108,9 +121,11 @@ class Templates:
         }
 
 
-def template_windows(texts: DataFrame, keys: list[str], window: int, passes=None) -> DataFrame:
-    """``keys``, position, template hash and slot values of every template window of column ``text``.
+def template_windows(texts: DataFrame, keys: list[str], window: int, short: list[int] | None = None, passes=None) -> DataFrame:
+    """``keys``, position, length, template hash and slot values of every template window of column ``text``.
 
+    Windows have ``window`` tokens, and also each length in ``short``. Without
+    ``short``, texts of fewer than ``window`` tokens are one window each.
     ``passes`` is a broadcast array of hash bits; windows outside it are left out.
     """
 
@@ -119,34 +134,39 @@ def template_windows(texts: DataFrame, keys: list[str], window: int, passes=None
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                found = templates.windows(part.column("text"), passes.value if passes else None)
-                ends = np.concatenate([[0], np.cumsum(found["slots"].sum(axis=1))]).astype(np.int32)
-                values = pa.ListArray.from_arrays(pa.array(ends), pa.array(found["words"][found["slots"]]))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        *(part.column(k).take(pa.array(found["row"])) for k in keys),
-                        pa.array(found["position"].astype(np.int32)),
-                        pa.array(found["template"]),
-                        values,
-                    ],
-                    names=[*keys, "position", "template", "slots"],
-                )
+                tokens = templates.tokens(part.column("text"))
+                for length in [*(range(1, window) if short is None else short), window]:
+                    whole = short is None and length < window
+                    found = templates.windows(tokens, part.num_rows, length, whole, passes.value if passes else None)
+                    ends = np.concatenate([[0], np.cumsum(found["slots"].sum(axis=1))]).astype(np.int32)
+                    values = pa.ListArray.from_arrays(pa.array(ends), pa.array(found["words"][found["slots"]]))
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            *(part.column(k).take(pa.array(found["row"])) for k in keys),
+                            pa.array(found["position"].astype(np.int32)),
+                            pa.array(np.full(len(found["row"]), length, np.int32)),
+                            pa.array(found["template"]),
+                            values,
+                        ],
+                        names=[*keys, "position", "length", "template", "slots"],
+                    )
 
     types = ", ".join(f"{k} {texts.schema[k].dataType.simpleString()}" for k in keys)
     return texts.select(*keys, "text").mapInArrow(
-        of_batches, f"{types}, position int, template bigint, slots array<bigint>"
+        of_batches, f"{types}, position int, length int, template bigint, slots array<bigint>"
     )
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, share: float = 0.5) -> DataFrame:
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, share: float = 0.5, drift: int = 4) -> DataFrame:
     """``(doc_id, text_hash, item_id, matched, windows, altered)`` of documents that contain benchmark items.
 
     A document contains an item if at least ``share`` of the item's template
-    windows stand in it at one alignment, with consistent slots: each slot value
+    windows stand in it at one alignment, or at alignments up to ``drift`` tokens
+    apart, as after a longer or shorter wording, with consistent slots: each slot value
     of the item always meets the same value in the document, and the other way
     round. ``altered`` says that some value differs from the item's. Items with
-    fewer than ``window`` tokens are too short to tell a leak from chance and
-    match nothing, as do null texts; equal rows count once.
+    fewer than ``window`` tokens must stand there as a whole. Null texts match
+    nothing; equal rows count once.
     """
     spark = docs.sparkSession
     items = stored(template_windows(benchmark, ["item_id"], window).distinct(), "benchmark_templates")
@@ -155,13 +175,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, shar
     passes = np.zeros(FILTER_BITS, bool)
     passes[[r.bit for r in bits]] = True
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    found = template_windows(keyed, ["doc_id", "text_hash"], window, spark.sparkContext.broadcast(passes))
+    short = sorted(r.length for r in items.where(F.col("length") < window).select("length").distinct().collect())
+    found = template_windows(keyed, ["doc_id", "text_hash"], window, short, spark.sparkContext.broadcast(passes))
     sizes = items.groupBy("item_id").agg(F.count_distinct("position").alias("windows"))
     known = items.select("item_id", "template", F.col("position").alias("_at"), F.col("slots").alias("_values"))
     met = salted_join(found, known, ["template"], "inner", ["doc_id", "text_hash", "position"]).withColumn(
         "shift", F.col("position") - F.col("_at")
     )
-    place = ["doc_id", "text_hash", "item_id", "shift"]
+    # Each match counts at its own shift, and in every range of shifts that holds it.
+    ranges = [F.struct((F.col("shift") - k).alias("low"), F.lit(width).alias("width")) for width in {0, drift} for k in range(width + 1)]
+    met = met.withColumn("shifts", F.explode(F.array(*ranges)))
+    place = ["doc_id", "text_hash", "item_id", "shifts"]
     pairs = F.arrays_zip(F.col("_values").alias("item"), F.col("slots").alias("doc"))
     aligned = met.groupBy(*place).agg(
         F.count_distinct("_at").alias("matched"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")

@@ -34,3 +34,20 @@ def test_odd_rows(spark):
     assert {(r.doc_id, r.item_id): r.altered for r in leaks} == expected and len(leaks) == 4
     assert found(spark, []) == {}
     assert found(spark, [(1, QUESTION)], []) == {}
+
+
+def test_values_of_several_words(spark):
+    item = "The old farmer sold his brown horse to Tom for 12 coins before the long winter came over the hills."
+    longer = item.replace("Tom", "Mary Ann").replace("12", "one hundred")
+    assert found(spark, [(1, longer), (2, item)], [(1, item)]) == {(1, 1): True, (2, 1): False}
+
+
+def test_longer_wording_in_the_middle(spark):
+    item = " ".join(f"{a}{b}" for a in "abcdef" for b in "uvwxyz")
+    longer = item.replace("cz", "some other words")
+    assert found(spark, [(1, longer)], [(1, item)]) == {(1, 1): False}
+
+
+def test_short_items(spark):
+    docs = [(1, "Someone asked: why is the sky blue? Nobody knew."), (2, "why is the blue sky so wide")]
+    assert found(spark, docs, [(1, "Why is the sky blue?")]) == {(1, 1): False}
