@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinelytics.config import fresh_dir, table
 from cinelytics.llm import (
+    alignment,
     benchmark_leaks,
     bpe,
     chat,
@@ -17,6 +18,7 @@ from cinelytics.llm import (
     prefix_counts,
     quality,
     repeated_lines,
+    resampling,
     simhash,
     warc,
 )
@@ -107,3 +109,17 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(personal_data.spans_text(base), 256).alias("base_sha256"),
         personal_data.spans_text(F.concat(base, "terms")).alias("spans"),
     )
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are."""
+    links, _ = alignment.tokenizer_links(
+        _read(spark, tables_dir, "documents"), bpe.tokenizer_file("byte_bpe_50k.json"), bpe.tokenizer_file("piece_bpe_32k.model")
+    )
+    return links
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score of every document by how much it reads like the benchmark, and the ranks of the quarter drawn."""
+    scored = resampling.score_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+    return resampling.rank_highest(scored).drop("n_words")

@@ -22,15 +22,15 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), WORD_BREAK), lambda w: w != "")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back.
 
     What follows can read it several times, and a lost executor costs no
-    recomputation of what went before.
+    recomputation of what went before. ``options`` are those of the Parquet writer.
     """
     spark: SparkSession = df.sparkSession
     path = fresh_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -47,3 +47,14 @@ def join_lookup(
     if lookup.limit(most_rows + 1).count() <= most_rows:
         return left.join(F.broadcast(lookup), on, how)
     return salted_join(left, lookup, on, how, spread)
+
+
+def join_counted(left: DataFrame, right: DataFrame, on: list[str], count: str, spread: list[str], often: int = 10_000) -> DataFrame:
+    """``left`` joined to ``right``, which has one row per key and in ``count`` the number of ``left`` rows with it.
+
+    Keys of more than ``often`` rows are few and joined apart, so that no task gets
+    all rows of one; the others are shuffled once, without copies of ``right``.
+    """
+    common = right.where(F.col(count) > often)
+    others = join_lookup(left, common.select(on), on, spread, "left_anti").join(right.where(F.col(count) <= often), on)
+    return join_lookup(left, common, on, spread, "inner").unionByName(others)
