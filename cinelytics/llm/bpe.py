@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-#: Fragments are remembered up to this many characters in all, then forgotten.
-REMEMBERED_CHARS = 20_000_000
+#: Fragments are remembered while they take up to about this much memory, then forgotten.
+REMEMBERED_BYTES = 100_000_000
+#: What one takes beside its characters: two entries in tables and the headers of key, ids and decoded text.
+BYTES_EACH = 350
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -60,59 +62,60 @@ def certain_cuts(tokenizer: Tokenizer, word_end: str = "</w>") -> str:
 class FragmentEncoder:
     """Encodes texts by fragments and remembers the fragments it has met."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, decode: bool = True):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.fragments = re.compile(f"[^{re.escape(certain_cuts(self.tokenizer))}]+").findall
+        self.decode = decode
         self.forget()
 
     def forget(self) -> None:
         self.ids: dict[str, bytes] = {}
         self.decoded: dict[str, str] = {}
-        self.chars = 0
+        self.held = 0
 
     def encode(self, text: str) -> tuple[np.ndarray, str]:
-        """Token ids of a text, and the text that they decode to."""
+        """Token ids of a text, and the text that they decode to (empty without ``decode``)."""
         parts = self.fragments(text)
         new = list(set(parts).difference(self.ids))
         if new:
             found = [f.ids for f in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.decoded.update(zip(new, self.tokenizer.decode_batch(found, skip_special_tokens=False)))
+            if self.decode:
+                self.decoded.update(zip(new, self.tokenizer.decode_batch(found, skip_special_tokens=False)))
             self.ids.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in found)))
-            self.chars += sum(map(len, new))
+            self.held += sum(BYTES_EACH + 8 * len(part) for part in new)
         ids = np.frombuffer(b"".join(map(self.ids.__getitem__, parts)), np.int32)
-        decoded = " ".join(filter(None, map(self.decoded.__getitem__, parts)))
-        if self.chars > REMEMBERED_CHARS:
+        decoded = " ".join(filter(None, map(self.decoded.__getitem__, parts))) if self.decode else ""
+        if self.held > REMEMBERED_BYTES:
             self.forget()
         return ids, decoded
 
 
-@lru_cache(2)
-def _encoder(definition: str) -> FragmentEncoder:
+@lru_cache(1)
+def _encoder(definition: str, decode: bool) -> FragmentEncoder:
     """One encoder per Python worker: the fragments it knows serve later tasks too."""
-    return FragmentEncoder(definition)
+    return FragmentEncoder(definition, decode)
 
 
-def encode_documents(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, path: str, text: str = "text", decode: bool = True) -> DataFrame:
     """``docs`` with ``token_ids`` and ``decoded`` in place of the text.
 
     The result is that of the whole text encoded at once, without begin and end
     tokens, and decoded again with special tokens kept. ``path`` is a word-level
     BPE definition that drops white space. A null text counts as empty and has
-    no ids. Rows are independent; columns of the two names are replaced.
+    no ids. Rows are independent; columns of the two names are replaced. Without
+    ``decode`` there is no ``decoded``, and a column of that name stays.
     """
     with open(path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    others = [c for c in docs.columns if c not in (text, "token_ids", "decoded")]
-    fields = [docs.schema[c] for c in others]
-    schema = T.StructType(
-        [*fields, T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
-    )
+    new = [T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())][: 1 + decode]
+    others = [c for c in docs.columns if c not in (text, *(f.name for f in new))]
+    schema = T.StructType([*(docs.schema[c] for c in others), *new])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        encoder = _encoder(definition.value)
+        encoder = _encoder(definition.value, decode)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
@@ -123,9 +126,7 @@ def encode_documents(docs: DataFrame, path: str, text: str = "text") -> DataFram
                     ends.append(ends[-1] + len(found))
                     decoded.append(again)
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in others), lists, pa.array(decoded, pa.string())],
-                    names=[*others, "token_ids", "decoded"],
-                )
+                columns = [*(part.column(c) for c in others), lists, pa.array(decoded, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns[: len(schema)], names=schema.names)
 
     return docs.select(*others, text).mapInArrow(encoded, schema)

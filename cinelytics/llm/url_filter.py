@@ -1,10 +1,9 @@
 """Judges web addresses by a few rules and a long list of blocked addresses.
 
 The list may hold billions of addresses, and nearly no page is on it. A blocked
-Bloom filter keeps the pages that are not from being shuffled: every listed address
-sets eight bits within one small block, so the filter is a table with one row per
-block, and a page needs to see a single row of it. Whatever passes is joined to the
-list itself, which removes the false positives.
+Bloom filter, small enough for every task, keeps the pages that are not from being
+shuffled. Whatever passes is joined to the list itself, which removes the false
+positives.
 """
 
 from collections.abc import Sequence
@@ -12,14 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelytics.llm.bloom import bloom_blocks, with_possible
 from cinelytics.llm.text import stored
 from cinelytics.operators.joins import salted_join
 
 #: Query parameters that say where a reader came from, not what the page shows.
 TRACKING = r"^(?i:utm_[^=]*|gclid|fbclid|ref)(?:=|$)"
-LANES = [f"lane{i}" for i in range(8)]
-#: Listed addresses per block of 512 bits: about one page in 1,700 passes by chance.
-PER_BLOCK = 32
 
 
 def _ascii_lower(text: Column) -> Column:
@@ -65,29 +62,6 @@ def best_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]])
     return found
 
 
-def _bits(address: Column) -> list[Column]:
-    """One bit for each lane, by six bits of a second hash."""
-    places = F.xxhash64(address, F.lit(1))
-    return [F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(places, 6 * i).bitwiseAND(F.lit(63)).cast("int")) for i in range(8)]
-
-
-def bloom_blocks(listed: DataFrame, most_blocks: int = 1 << 20) -> tuple[DataFrame, int]:
-    """The filter over column ``address``: ``(block, lane0, ..., lane7)`` and the number of blocks.
-
-    ``most_blocks`` bounds its size, at 75 MB by default. A list of over 30 million
-    addresses fills the blocks more and lets more pages through to the join, but
-    loses none.
-    """
-    wanted = -(-listed.count() // PER_BLOCK)
-    blocks = min(most_blocks, 1 << max(wanted - 1, 0).bit_length())
-    lanes = [F.bit_or(bit).alias(lane) for lane, bit in zip(LANES, _bits(F.col("address")))]
-    return listed.groupBy(_block(F.col("address"), blocks).alias("block")).agg(*lanes), blocks
-
-
-def _block(address: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(address), F.lit(blocks)).cast("int")
-
-
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[tuple[str, str, str]] = ()) -> DataFrame:
     """``(page_id, host, path, rule, listed, verdict)`` of every row of ``pages`` (page_id, url).
 
@@ -98,16 +72,11 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[tuple[str, s
     that repeat are judged each.
     """
     known = stored(listed.select(canonical(F.col("url")).alias("address")).where("address is not null").distinct(), "listed_urls")
-    blocks, n_blocks = bloom_blocks(known)
     judged = pages.select(
         "page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), canonical(F.col("url")).alias("address")
     ).withColumn("found", best_rule(F.col("host"), F.col("path"), rules))
     judged = judged.withColumn("address", F.when(F.col("found").isNull(), F.col("address")))
-    seen = judged.withColumn("block", _block(F.col("address"), n_blocks)).join(F.broadcast(blocks), "block", "left")
-    inside = F.lit(True)
-    for lane, bit in zip(LANES, _bits(F.col("address"))):
-        inside &= F.col(lane).bitwiseAND(bit) != 0
-    seen = stored(seen.select(*judged.columns, F.coalesce(F.col("address").isNotNull() & inside, F.lit(False)).alias("possible")), "judged_urls")
+    seen = stored(with_possible(judged, "address", bloom_blocks(known, "address")), "judged_urls")
 
     # A page met very often is one address here, and its rows are dealt to several tasks below.
     hits = seen.where("possible")

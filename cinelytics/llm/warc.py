@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition, StringStartsWith
 from pyspark.sql.types import StructType
 
+from cinelytics.llm.bloom import bloom_blocks, with_possible
+from cinelytics.llm.text import stored
 from cinelytics.operators.joins import salted_join
 
 LINE = "\r\n"
@@ -136,7 +138,7 @@ def _record_id(page_id: Column) -> Column:
 
 
 def write_pages(pages: DataFrame, path: str, date: str, least_bytes: int = 100) -> None:
-    """Write one record per row of ``pages`` (page_id, url, html) to WARC files in ``path``.
+    """Write one record per row of ``pages`` (page_id, url, html) to compressed WARC files in ``path``.
 
     Of pages with the same payload of at least ``least_bytes`` bytes, that with
     the smallest page_id is a response record and the others revisit it; all
@@ -153,14 +155,20 @@ def write_pages(pages: DataFrame, path: str, date: str, least_bytes: int = 100)
         F.octet_length(html).cast("long").alias("bytes"),
         F.sha2(html, 256).alias("digest"),
     )
-    copied = (
-        described.where(F.col("bytes") >= least_bytes)
-        .groupBy("digest")
+    described = described.withColumn("copy_key", F.when(F.col("bytes") >= least_bytes, F.col("digest")))
+    copied = stored(
+        described.where("copy_key is not null")
+        .groupBy("copy_key")
         .agg(F.min("page_id").alias("source"), F.count(F.lit(1)).alias("copies"))
         .where("copies > 1 and source is not null")
-        .select("digest", "source")
+        .select("copy_key", "source"),
+        "copied_pages",
+    )
+    # Pages that surely have no copy are written from where they are.
+    seen = with_possible(described, "copy_key", bloom_blocks(copied, "copy_key"))
+    linked = salted_join(seen.where("possible"), copied, ["copy_key"], "left", ["page_id"]).unionByName(
+        seen.where("not possible").withColumn("source", F.lit(None).cast(copied.schema["source"].dataType))
     )
-    linked = salted_join(described, copied, ["digest"], "left", ["page_id"])
     revisit = F.col("source").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("source"))
     http = F.lit(f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}{LINE}")
     body = F.when(revisit, http).otherwise(F.concat(http, "html"))
@@ -184,7 +192,7 @@ def write_pages(pages: DataFrame, path: str, date: str, least_bytes: int = 100)
         header("Content-Length", F.octet_length(body)),
     ]
     record = F.concat(F.concat_ws(LINE, *lines), F.lit(LINE * 2), body)
-    linked.select(record.alias("value")).write.option("lineSep", LINE * 2).text(path)
+    linked.select(record.alias("value")).write.option("lineSep", LINE * 2).option("compression", "gzip").text(path)
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:

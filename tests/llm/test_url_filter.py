@@ -2,7 +2,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from cinelytics.llm.url_filter import allowed_pages, bloom_blocks, canonical, judge_urls
+from cinelytics.llm.bloom import bloom_blocks, with_possible
+from cinelytics.llm.url_filter import allowed_pages, canonical, judge_urls
 
 RULES = [
     ("com", "/", "allow"),
@@ -63,16 +64,13 @@ def test_verdicts_equal_plain_ones(spark):
     assert {r.page_id for r in kept.collect()} == {i for i, r in got.items() if r.verdict == "allow"}
 
 
-def test_filter_keeps_every_listed_address_and_few_others(spark):
-    def passing(names, listed):
-        pages = names.selectExpr("id as page_id", "concat('http://h', id, '.org/') as url")
-        return judge_urls(pages, listed).where("verdict = 'block'").count()
-
-    listed = spark.range(3000).selectExpr("concat('https://www.h', id, '.org') as url")
-    assert passing(spark.range(6000), listed) == 3000
-    addresses = spark.range(3000).selectExpr("concat('h', id) as address")
-    full, few = bloom_blocks(addresses), bloom_blocks(addresses, most_blocks=4)
-    assert full[1] == 128 and few[1] == 4 and few[0].count() == 4
+def test_filter_passes_all_its_keys_and_few_others(spark):
+    keys = spark.range(3000).selectExpr("concat('h', id) as key")
+    others = spark.range(3000, 23000).selectExpr("concat('h', id) as key").union(spark.sql("select cast(null as string)"))
+    full, small = bloom_blocks(keys, "key"), bloom_blocks(keys, "key", most_blocks=4)
+    assert full[1] == 128 and small[1] == 4 and small[0].count() == 4
+    assert with_possible(keys, "key", full).where("possible").count() == with_possible(keys, "key", small).where("possible").count() == 3000
+    assert with_possible(others, "key", full).where("possible").count() < 60
 
 
 def test_empty_tables(spark):

@@ -40,14 +40,15 @@ def test_predicates_reach_the_reader(spark, archive):
     assert read_warc(spark, archive).where("record_type in ('response', 'request')").count() == 6
 
 
-def test_compressed_files_and_no_pages(spark, scratch, archive):
-    packed = os.path.join(scratch, "packed")
-    os.mkdir(packed)
-    for name in os.listdir(archive):
-        if name.startswith("part"):
-            with open(os.path.join(archive, name), "rb") as plain, gzip.open(os.path.join(packed, name + ".gz"), "wb") as out:
-                out.write(plain.read())
-    assert read_warc(spark, packed).count() == len(PAGES)
+def test_plain_files_and_no_pages(spark, scratch, archive):
+    plain = os.path.join(scratch, "plain")
+    os.mkdir(plain)
+    packed = [name for name in os.listdir(archive) if name.startswith("part")]
+    assert packed and all(name.endswith(".gz") for name in packed)
+    for name in packed:
+        with gzip.open(os.path.join(archive, name)) as data, open(os.path.join(plain, name.removesuffix(".gz")), "wb") as out:
+            out.write(data.read())
+    assert read_warc(spark, plain).count() == read_warc(spark, archive).count() == len(PAGES)
     empty = os.path.join(scratch, "empty")
     write_pages(spark.createDataFrame([], "page_id long, url string, html string"), empty, "2024-01-31T00:00:00Z")
     assert read_pages(spark, empty).collect() == []
