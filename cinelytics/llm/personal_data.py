@@ -5,7 +5,9 @@ same text nearly always goes with the same person. How much a word reveals is
 measured on the corpus: the pointwise mutual information of word and value, as a
 share of the value's own information content. At 1 the word occurs only where
 the value does, and reading it is as good as reading the value. Few texts are weak
-evidence, so the estimate leans towards what chance alone would give.
+evidence, so the estimate leans towards what chance alone would give. A word and a
+value that meet in a single text may do so by chance, as every rare word stands
+somewhere; they count only if the word is also part of an e-mail address there.
 """
 
 import re
@@ -13,6 +15,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelytics.llm.bloom import bloom_blocks, with_possible
 from cinelytics.llm.text import join_lookup, let, stored
 
 # Runs are taken whole (++) and start where no run is under way, which finds the
@@ -108,11 +111,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return docs.withColumn("found", F.struct(*kinds))
 
 
-def _text_words(docs: DataFrame) -> DataFrame:
-    """``(text_hash, words)``: the distinct words of every distinct text, without those inside e-mail addresses."""
-    plain = F.when(F.contains("text", F.lit("@")), F.regexp_replace("text", PATTERNS["email"], " ")).otherwise(F.col("text"))
-    in_text = F.array_distinct(F.regexp_extract_all(F.lower(plain), F.lit(WORD), 0))
-    return docs.select("text_hash", "text").dropDuplicates(["text_hash"]).select("text_hash", in_text.alias("words"))
+def _words(text: str) -> Column:
+    """The distinct words of a text, without those inside e-mail addresses."""
+    plain = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(F.col(text))
+    return F.array_distinct(F.regexp_extract_all(F.lower(plain), F.lit(WORD), 0))
 
 
 def _spread(items: DataFrame, name: str) -> DataFrame:
@@ -131,44 +133,52 @@ def _mutual_information(both: Column, n_word: Column, n_value: Column, total: Co
     return F.log((both + PRIOR * by_chance) / (n_word + PRIOR) / by_chance)
 
 
-def revealing_words(docs: DataFrame, found: DataFrame, limit: float = 0.9) -> DataFrame:
+def revealing_words(docs: DataFrame, held: DataFrame, total: int, limit: float = 0.9) -> DataFrame:
     """``(text_hash, words)``: the words of a text that disclose a value in it.
 
-    ``docs`` has text_hash and text, ``found`` text_hash and spans of every
-    document. A word discloses a value if they stand anywhere in the same texts
-    and their mutual information reaches ``limit`` of the value's information
-    content. One text is enough if both are rare. All counts are of distinct
-    texts, so copies make neither a word nor a value look common.
+    ``docs`` has text_hash and text of every document, ``held`` text_hash, text,
+    values and emails of each distinct text with personal data; there are ``total``
+    distinct texts. A word discloses a value if they stand anywhere in the same
+    texts and their mutual information reaches ``limit`` of the value's information
+    content. Where they share one text only, the word must be part of an e-mail
+    address in it. All counts are of distinct texts, so copies make neither a word
+    nor a value look common.
     """
-    texts = stored(_text_words(docs), "text_words")
-    total = F.lit(float(max(texts.count(), 1)))
-    held = stored(found.select("text_hash", F.explode("spans.value").alias("value")).distinct(), "text_values")
-    values = stored(_spread(held, "value"), "values")
-    words = stored(_spread(texts.select("text_hash", F.explode("words").alias("word")), "word"), "words")
+    all_texts = F.lit(float(max(total, 1)))
+    values = stored(_spread(held.select("text_hash", F.explode("values").alias("value")), "value"), "values")
 
     def discloses(both: Column, n_value: Column) -> Column:
-        information = F.log(total / n_value)
-        return (information > 0) & (_mutual_information(both, F.col("n_word"), n_value, total) >= limit * information)
+        information = F.log(all_texts / n_value)
+        return (information > 0) & (_mutual_information(both, F.col("n_word"), n_value, all_texts) >= limit * information)
 
     # The best partner of a word stands in just its texts, or else is the most common value.
     most = F.lit(values.agg(F.max("n_value")).first()[0] or 1)
     partner = F.least("n_word", most)
     rare = discloses(partner, partner)
-    in_held = join_lookup(texts, held.select("text_hash").distinct(), ["text_hash"], ["text_hash"], "left_semi")
-    near = join_lookup(
-        in_held.select("text_hash", F.explode("words").alias("word")), words.where(~rare).select("word"), ["word"], ["text_hash"], "left_anti"
-    )
-    near = stored(near.join(words.where(rare), "word"), "near_words")
-    value_sets = join_lookup(held, values, ["value"], ["text_hash"], "inner").select("text_hash", "value_set", "n_value").distinct()
+
+    # A word that is too common among these texts alone is so among all: only the others are counted everywhere.
+    word = F.col("word")
+    near = held.select("text_hash", "emails", F.explode(_words("text")).alias("word"))
+    near = near.select("text_hash", "word", F.exists("emails", lambda e: F.contains(F.lower(e), word)).alias("in_address"))
+    near = stored(near, "near_words")
+    candidates = stored(near.groupBy("word").agg(F.count(F.lit(1)).alias("n_word")).where(rare).select("word"), "candidate_words")
+    bloom = bloom_blocks(candidates, "word")
+    placed = with_possible(docs.select("text_hash", F.explode(_words("text")).alias("word")), "word", bloom).where("possible")
+    words = stored(_spread(placed.select("text_hash", "word").distinct(), "word").where(rare), "rare_words")
+
+    near = stored(with_possible(near, "word", bloom).where("possible").drop("possible").join(words, "word"), "near_rare_words")
+    value_sets = join_lookup(held.select("text_hash", F.explode("values").alias("value")), values, ["value"], ["text_hash"], "inner")
+    value_sets = value_sets.select("text_hash", "value_set", "n_value").distinct()
     pairs = stored(near.select("text_hash", "word_set", "n_word").distinct().join(value_sets, "text_hash"), "near_pairs")
     disclosing = (
         pairs.groupBy("value_set", "word_set", "n_value", "n_word")
         .agg(F.count(F.lit(1)).alias("both"))
         .where(discloses(F.col("both"), F.col("n_value")))
-        .select("value_set", "word_set")
+        .select("value_set", "word_set", "both")
     )
-    marked = join_lookup(pairs, disclosing, ["value_set", "word_set"], ["text_hash"], "left_semi").select("text_hash", "word_set").distinct()
-    return near.join(marked, ["text_hash", "word_set"], "left_semi").groupBy("text_hash").agg(F.sort_array(F.collect_set("word")).alias("words"))
+    marked = join_lookup(pairs, disclosing, ["value_set", "word_set"], ["text_hash"], "inner").groupBy("text_hash", "word_set").agg(F.max("both").alias("both"))
+    sure = near.join(marked, ["text_hash", "word_set"]).where("both > 1 or in_address")
+    return sure.groupBy("text_hash").agg(F.sort_array(F.collect_set("word")).alias("words"))
 
 
 def _any_of(words: str) -> Column:
@@ -184,17 +194,20 @@ def disclosures(docs: DataFrame, limit: float = 0.9) -> DataFrame:
     occurrences in it.
     """
     placed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    found = stored(find_personal_data(placed).drop("text"), "personal_data")
     spans = F.concat(*[f"found.{kind}" for kind in PATTERNS])
-    words = revealing_words(placed, found.select("text_hash", spans.alias("spans")), limit)
-    words = stored(words, "revealing_words")
-    terms = _matches(F.col("text"), _any_of("words"), "term", len(PATTERNS))
-    marked = (
-        join_lookup(placed, words, ["text_hash"], ["doc_id"], "inner")
-        .dropDuplicates(["text_hash"])
-        .select("text_hash", "words", terms.alias("terms"))
+    # Only texts with personal data, which are few, go on whole.
+    found = find_personal_data(placed).withColumn("text", F.when(F.size(spans) > 0, F.col("text")))
+    found = stored(found, "personal_data")
+    held = found.where("text is not null").dropDuplicates(["text_hash"])
+    held = stored(
+        held.select("text_hash", "text", F.array_distinct(F.transform(spans, lambda s: s["value"])).alias("values"), F.col("found.email.value").alias("emails")),
+        "texts_with_data",
     )
-    return join_lookup(found, marked, ["text_hash"], ["doc_id"]).select(
+    total = found.select("text_hash").distinct().count()
+    words = revealing_words(placed.select("text_hash", "text"), held, total, limit)
+    terms = _matches(F.col("text"), _any_of("words"), "term", len(PATTERNS))
+    marked = held.join(words, "text_hash").select("text_hash", "words", terms.alias("terms"))
+    return join_lookup(found.drop("text"), marked, ["text_hash"], ["doc_id"]).select(
         "doc_id", "text_hash", "found", F.coalesce("terms", F.array().cast(SPAN)).alias("terms"), "words"
     )
 

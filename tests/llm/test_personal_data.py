@@ -1,4 +1,7 @@
+import math
+import random
 import re
+from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -106,15 +109,62 @@ def test_values_that_occur_once(spark):
     rows += [(500, "Some words by Quillfeather, quillfeather@hospital.org about the weather."), (501, "Email weather, a@b.org")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r.words for r in disclosures(docs).collect()}
-    assert found.pop(500) == ["quillfeather"] and found.pop(501) == ["email"] and set(found.values()) == {None}
+    # "Email" stands beside one address and nowhere else, but nothing ties it to the person.
+    assert found.pop(500) == ["quillfeather"] and set(found.values()) == {None}
     clean = {r.doc_id: r.text for r in sanitize(docs).collect()}
-    assert clean[500] == "Some words by , [EMAIL] about the weather." and clean[501] == " weather, [EMAIL]"
+    assert clean[500] == "Some words by , [EMAIL] about the weather." and clean[501] == "Email weather, [EMAIL]"
+
+
+def test_chance_words_do_not_count(spark):
+    """Texts of random words: every rare word stands beside some value, and none reveals it."""
+    rng = random.Random(6)
+    rows = [(i, " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(40)) + (f" 10.0.{i % 250}.{i}" if i < 250 else "")) for i in range(2000)]
+    found = disclosures(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("words is not null").count() == 0 and found.where("size(found.ip) = 1").count() == 250
+
+
+def plain_revealing_words(docs, limit=0.9):
+    """By the definition, over all pairs of words and values; docs: {doc_id: text}."""
+    texts = {t for t in docs.values() if t}
+    held = {t: {v for kind, p in PLAIN.items() for m in re.finditer(p, t) if valid(kind, v := m[0])} for t in texts}
+    words = {t: set(re.findall(r"(?<![^\W_@.])(?<![@.])[^\W\d_]{3,}(?![^\W_]|@)", re.sub(PLAIN["email"], " ", t).lower())) for t in texts}
+    total = len(set(docs.values()))
+    with_word, with_value = (Counter(x for t in texts for x in of[t]) for of in (words, held))
+    both = Counter((w, v) for t in texts for w in words[t] for v in held[t])
+
+    def reveals(w, v):
+        chance = with_value[v] / total
+        gain = math.log((both[w, v] + 0.5 * chance) / (with_word[w] + 0.5) / chance)
+        return chance < 1 and gain >= limit * -math.log(chance)
+
+    def sure(t, w, v):
+        return both[w, v] > 1 or any(w in m[0].lower() for m in re.finditer(PLAIN["email"], t))
+
+    return {i: sorted({w for w in words.get(t, ()) for v in held[t] if reveals(w, v) and sure(t, w, v)}) for i, t in docs.items()}
+
+
+def test_revealing_words_equal_plain_ones(spark):
+    # Names, addresses and numbers made up for the test.
+    rng = random.Random(8)
+    people = [(f"{a}{b}", f"{a}.{b}@mail{i % 3}.org", f"10.1.{i}.7") for i, (a, b) in enumerate(zip(["anna", "bert", "cleo", "dora", "emil"], ["lund", "moor", "nash", "otto", "penn"]))]
+    common = "some words about the weather and more of this kind here".split()
+    docs = {}
+    for i in range(400):
+        name, email, ip = rng.choice(people)
+        parts = rng.choices(common, k=12) + rng.choice([[], [], [], [name], [name, email], [email, ip, name], [email.split(".")[0], email]])
+        rng.shuffle(parts)
+        docs[i] = " ".join(parts)
+    docs |= {400 + i: docs[i] for i in range(0, 400, 7)} | {900: None, 901: "", 902: "zoe writes from zoe@lake.org"}
+    frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    for limit in (0.9, 0.6):
+        expected = plain_revealing_words(docs, limit)
+        assert {r.doc_id: r.words or [] for r in disclosures(frame, limit).collect()} == expected and expected[902] == ["zoe"]
 
 
 def test_words_far_from_the_value(spark):
     # A name and an address made up for the test; parts of an address are no words of the text.
     rows = [(i, f"Some words about the weather, number {i}.") for i in range(500)]
-    rows += [(500, "Quillfeather: " + "some words about the weather " * 50 + "1.2.3.4 q@old-hospital.org")]
+    rows += [(500 + n, "Quillfeather: " + "some words about the weather " * 50 * n + "1.2.3.4 q@old-hospital.org") for n in (1, 2)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r.words for r in disclosures(docs).collect()}
-    assert found.pop(500) == ["quillfeather"] and set(found.values()) == {None}
+    assert found.pop(501) == found.pop(502) == ["quillfeather"] and set(found.values()) == {None}
