@@ -163,8 +163,16 @@ def revealing_words(docs: DataFrame, held: DataFrame, total: int, limit: float =
     near = stored(near, "near_words")
     candidates = stored(near.groupBy("word").agg(F.count(F.lit(1)).alias("n_word")).where(rare).select("word"), "candidate_words")
     bloom = bloom_blocks(candidates, "word")
-    placed = with_possible(docs.select("text_hash", F.explode(_words("text")).alias("word")), "word", bloom).where("possible")
-    words = stored(_spread(placed.select("text_hash", "word").distinct(), "word").where(rare), "rare_words")
+
+    def placed(texts: DataFrame) -> DataFrame:
+        found = texts.select("text_hash", F.explode(_words("text")).alias("word"))
+        return with_possible(found, "word", bloom).where("possible").select("text_hash", "word")
+
+    # Most texts have no copy, and their words are counted before anything is shuffled.
+    copied = stored(docs.groupBy("text_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("text_hash"), "copied_texts")
+    texts = with_possible(docs, "text_hash", bloom_blocks(copied, "text_hash"))
+    each_once = placed(texts.where("not possible")).union(placed(texts.where("possible")).distinct())
+    words = stored(_spread(each_once, "word").where(rare), "rare_words")
 
     near = stored(with_possible(near, "word", bloom).where("possible").drop("possible").join(words, "word"), "near_rare_words")
     value_sets = join_lookup(held.select("text_hash", F.explode("values").alias("value")), values, ["value"], ["text_hash"], "inner")
