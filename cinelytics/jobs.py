@@ -68,6 +68,17 @@ def decode_rating_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.decode_rating_events(RawTables(spark, tables_dir).events)
 
 
+def load_review_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reviews of raw CSV files, as stored partitioned by movie.
+
+    The table and the broken records set aside lie in fresh folders below the
+    shared checkpoint folder.
+    """
+    path = fresh_dir(spark, "review_files")
+    ingest.load_review_texts(RawTables(spark, tables_dir).review_files, path, fresh_dir(spark, "quarantine/review_files"))
+    return read_stored_reviews(spark, path)
+
+
 def merge_review_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored reviews after the delivery ``review_reposts`` is merged into them.
 
@@ -361,6 +372,10 @@ def dedupe_rating_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_jobs.run_dedupe_rating_events(spark, RawTables(spark, tables_dir).events_path())
 
 
+def rapid_rater_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_jobs.run_rapid_rater_alerts(spark, RawTables(spark, tables_dir).events_path())
+
+
 def archive_rating_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_jobs.run_archive_rating_events(spark, RawTables(spark, tables_dir).events_path())
 

@@ -10,6 +10,7 @@ from cinelytics.functions.text import movie_from_file_name, parse_review_rating,
 from cinelytics.operators.dedupe import keep_greatest
 from cinelytics.operators.joins import salted_join
 from cinelytics.sinks.batch import write_partitioned
+from cinelytics.sources.csv_text import split_csv_texts
 from cinelytics.sources.tables import read_catalog_csv, read_review_files, read_stored_reviews
 
 
@@ -163,6 +164,17 @@ def run_ingest_reviews(spark: SparkSession, src: str, dst: str, fmt: str = "parq
     write_partitioned(ingest_reviews(read_review_files(spark, src)), dst, "movie", fmt)
 
 
+def load_review_texts(files: DataFrame, dst: str, quarantine_path: str) -> None:
+    """Store the reviews of CSV files that lie in a table (file_name, content), partitioned by movie.
+
+    Broken records go to ``quarantine_path`` with their file name, so that every
+    record is in one of the two. Both replace earlier output.
+    """
+    rows, broken = split_csv_texts(files, ["username", "rating", "title", "review"])
+    broken.write.mode("overwrite").parquet(quarantine_path)
+    write_partitioned(ingest_reviews(rows), dst, "movie")
+
+
 def merge_review_delivery(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """Stored reviews after a later delivery has replaced those of the same movie and user.
 

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -62,19 +63,31 @@ def read_rating_log_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", "false").schema(schemas.RATING_LOG).csv(path)
 
 
+def _read_partitioned(spark: SparkSession, path: str, fmt: str, declared: StructType, partition: str) -> DataFrame:
+    """A stored table with all its columns, the partition column typed as declared instead of guessed from folder names."""
+    try:
+        stored = spark.read.format(fmt).load(path).schema if fmt != "csv" else declared
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        stored = declared  # a table without rows has no files to tell its columns
+    others = StructType([f for f in stored if f.name != partition])
+    return spark.read.format(fmt).schema(others.add(declared[partition])).load(path)
+
+
 def read_stored_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The ingested catalog, partitioned by year; ``year`` is read back last.
 
-    A declared schema keeps partition values as typed and lets a filter on year
+    A declared type keeps partition values as typed and lets a filter on year
     prune whole directories.
     """
-    return spark.read.format(fmt).schema(schemas.CATALOG).load(path)
+    return _read_partitioned(spark, path, fmt, schemas.CATALOG, "year")
 
 
 def read_stored_reviews(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The ingested reviews, partitioned by movie; ``movie`` stays text even for
     a movie named by digits only."""
-    return spark.read.format(fmt).schema(schemas.REVIEWS).load(path)
+    return _read_partitioned(spark, path, fmt, schemas.REVIEWS, "movie")
 
 
 @dataclass(frozen=True)
@@ -99,6 +112,10 @@ class RawTables:
     def review_reposts(self) -> DataFrame:
         return self._read("review_reposts")
 
+    @property
+    def review_files(self) -> DataFrame:
+        return self._read("review_files")
+
     @property
     def meta(self) -> DataFrame:
         return self._read("movie_meta")

@@ -17,6 +17,7 @@ from cinelytics.sinks.stream import StreamSinks, publish_stream, run_to_table
 from cinelytics.sources.events import read_event_stream
 from cinelytics.streaming import queries
 from cinelytics.streaming.dedupe import dedupe_rating_events
+from cinelytics.streaming.rapid_raters import rapid_rater_alerts
 
 # Columns that identify one output row of each query, used as document ids so
 # a replayed micro-batch replaces its own documents in the search index.
@@ -134,6 +135,10 @@ def run_dedupe_rating_events(spark: SparkSession, events_path: str) -> DataFrame
     return _run_append(spark, "dedupe_rating_events", stream)
 
 
+def run_rapid_rater_alerts(spark: SparkSession, events_path: str) -> DataFrame:
+    return _run_append(spark, "rapid_rater_alerts", rapid_rater_alerts(decoded_stream(spark, events_path)))
+
+
 def archive_rating_events(
     spark: SparkSession,
     events_path: str,
@@ -175,6 +180,7 @@ def start_published(
 ):
     """Start a long-running query that writes each micro-batch to all
     ``sinks`` (Parquet folder, search index, console) from one checkpoint."""
-    if sinks.index is not None and not sinks.id_columns and name in ROW_IDS:
-        sinks = StreamSinks(sinks.parquet_path, sinks.index, sinks.index_name or name, ROW_IDS[name], sinks.console)
+    if sinks.index is not None:
+        ids = sinks.id_columns or ROW_IDS.get(name, ())
+        sinks = StreamSinks(sinks.parquet_path, sinks.index, sinks.index_name or name, ids, sinks.console)
     return publish_stream(stream, sinks, checkpoint, output_mode, query_name=name)

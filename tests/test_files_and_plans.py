@@ -142,3 +142,13 @@ def test_catalog_csv_reader_can_infer_or_take_a_wider_schema(spark, scratch):
     wide = StructType(CATALOG.fields + [StructField("studio", StringType(), True)])
     stored = ingest.ingest_catalog(read_catalog_csv(spark, path, schema=wide))
     assert stored.first()["studio"] == "Acme"
+
+
+def test_stored_tables_keep_further_columns(spark, scratch):
+    rows = [("A", 2001, "1h", "Drama;", 7.0, 5, "extra"), ("B", 2002, None, None, None, None, None)]
+    catalog = spark.createDataFrame(rows, "name string, year int, run_length string, genres string, rating double, num_raters long, note string")
+    write_partitioned(catalog, f"{scratch}/catalog", "year")
+    stored = read_stored_catalog(spark, f"{scratch}/catalog")
+    assert sorted(map(tuple, stored.select(catalog.columns).collect())) == sorted(rows) and stored.columns[-1] == "year"
+    write_partitioned(catalog.where("false"), f"{scratch}/none", "year")
+    assert read_stored_catalog(spark, f"{scratch}/none").count() == 0
