@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelytics.config import fresh_dir
 from cinelytics.plans import catalog_reports as cat
 from cinelytics.plans import event_reports as ev
-from cinelytics.plans import ingest
+from cinelytics.plans import indexing, ingest
 from cinelytics.plans import meta_reports as meta
 from cinelytics.plans import rating_reports as rat
 from cinelytics.plans import review_reports as rev
 from cinelytics.plans import scorecards
 from cinelytics.sinks.batch import write_partitioned
-from cinelytics.sources.tables import RawTables, read_stored_reviews
+from cinelytics.sources.tables import RawTables, read_stored_catalog, read_stored_reviews
 from cinelytics.streaming import jobs as stream_jobs
+from cinelytics.streaming import queries
 
 
 def _catalog(t: RawTables) -> DataFrame:
@@ -418,5 +419,18 @@ def batch_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_report_suite(spark, t.catalog, t.reviews, fresh_dir(spark, "report_suite"))
 
 
+def index_report_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten catalog and review reports and two window streams, as published to search indexes."""
+    t = RawTables(spark, tables_dir)
+    work = fresh_dir(spark, "indexing")
+    write_partitioned(_catalog(t), f"{work}/catalog", "year")
+    ingest.ingest_reviews(t.reviews).write.parquet(f"{work}/reviews")
+    streams = {
+        name: (query(stream_jobs.decoded_stream(spark, t.events_path())), stream_jobs.ROW_IDS[name])
+        for name, query in (("user_window_rating", queries.user_window_rating), ("title_window_rating", queries.title_window_rating))
+    }
+    return indexing.index_report_results(spark, read_stored_catalog(spark, f"{work}/catalog"), spark.read.parquet(f"{work}/reviews"), streams, work)
+
+
 def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rat.similar_movies(RawTables(spark, tables_dir).rating_log)
