@@ -26,6 +26,8 @@ _STATE_SCHEMA = "h1 array<bigint>, h2 array<bigint>, ts array<bigint>"
 def _first_copies(delay_ms: int):
     def emit(_bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True)
+        watermark = state.getCurrentWatermarkMs()
+        rows = rows[rows["ms"].isna() | (rows["ms"] >= watermark)]  # the digests of older copies may be gone
         if state.exists:
             h1, h2, ts = state.get
             seen = pd.DataFrame({"h1": np.asarray(h1, dtype="int64"), "h2": np.asarray(h2, dtype="int64"),
@@ -42,7 +44,6 @@ def _first_copies(delay_ms: int):
             [seen, pd.DataFrame({"h1": fresh["h1"].to_numpy(), "h2": fresh["h2"].to_numpy(), "ts": fresh["ms"].to_numpy()})],
             ignore_index=True,
         )
-        watermark = state.getCurrentWatermarkMs()
         seen = seen[seen["ts"] + delay_ms >= watermark]
         state.update((seen["h1"].tolist(), seen["h2"].tolist(), seen["ts"].tolist()))
         if len(fresh):
@@ -57,7 +58,8 @@ def first_arrivals(
     """One message per set of copies: the copy with the smallest partition,
     then offset, among those in the micro-batch where the set first appears.
 
-    ``delay`` is the watermark delay of the stream; a set's digest is kept
+    ``delay`` is the watermark delay of the stream. Messages older than the
+    watermark are dropped, so no set comes out twice. A set's digest is kept
     until the watermark passes its event time plus ``delay_ms``. ``buckets``
     bounds the number of state rows; raise it with the message rate.
     """

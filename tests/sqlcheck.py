@@ -1,32 +1,14 @@
-"""Cross-checking reports against SQL statements of their expected results, run in DuckDB.
-
-Each report whose result can be stated in SQL keeps that statement in a ``.sql``
-file named after the report, beside the report's module. :func:`run_sql` runs
-such a statement over the raw Parquet tables of a folder, registered as views
-under their table names, and :func:`same_rows` compares two results as
-multisets of rows with a tolerance for floating point.
-"""
+"""Runs expected-result SQL over small tables in DuckDB and compares results as multisets of rows,
+with a tolerance for floating point."""
 
 import datetime as dt
 import decimal
 import math
-from pathlib import Path
 
 import pandas as pd
 
 TABLES = ("movie_catalog", "movie_reviews", "movie_meta", "rating_log", "rating_events", "review_reposts")
 
-_ROOT = Path(__file__).resolve().parent
-
-
-def sql_files() -> dict[str, Path]:
-    """Every expected-result statement of the package, by report name."""
-    return {p.stem: p for p in sorted(_ROOT.rglob("*.sql"))}
-
-
-def read_sql(name: str) -> str:
-    return sql_files()[name].read_text()
-
 
 def run_sql(sql: str, tables_dir: str) -> pd.DataFrame:
     """Run ``sql`` in DuckDB over the raw tables stored in ``tables_dir``."""

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelytics import jobs
-from cinelytics.sqlcheck import read_sql, run_sql
+from cinelytics.expected_sql import read_sql
 from cinelytics.plans import ingest, models
 from cinelytics.plans import review_reports as rev
 
 from .conftest import data_root
+from .sqlcheck import run_sql, same_rows
 
 
 def tables(folder="sf0.01"):
@@ -140,7 +141,6 @@ def test_clusters_cover_every_movie(spark):
 
 def test_similar_movies_heavy_path_matches_sql(spark):
     from cinelytics.plans.rating_reports import similar_movies
-    from cinelytics.sqlcheck import same_rows
 
     log = spark.read.parquet(f"{tables('odd')}/rating_log.parquet")
     expected = run_sql(read_sql("similar_movies"), tables("odd"))

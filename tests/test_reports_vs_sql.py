@@ -6,7 +6,9 @@ import os
 import pytest
 
 from cinelytics import jobs
-from cinelytics.sqlcheck import read_sql, run_sql, same_rows, sql_files
+from cinelytics.expected_sql import read_sql, sql_files
+
+from .sqlcheck import run_sql, same_rows
 
 from .conftest import data_root
 

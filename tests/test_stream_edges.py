@@ -166,3 +166,11 @@ def test_sessions_split_at_exactly_the_gap(spark, scratch):
     out = _run(spark, scratch, "sessions", queries.user_rating_sessions(_decoded(spark, folder)))
     got = sorted((_secs(r["session_start"]), _secs(r["session_end"]), r["events"]) for r in out.collect())
     assert got == [(0, 59, 2), (59, 89, 1), (200, 230, 1)]
+
+
+def test_copies_that_come_too_late_do_not_come_out_again(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    old = [_message(i, 5, "u1", "Alpha", 4.0, 1, 1, None) for i in range(4)]
+    _write_batches(folder, [old[:1], [_message(9, 7200, "u2", "Beta", 4.0, 1, 1, None)], *([m] for m in old[1:])])
+    out = _run(spark, scratch, "late-copies", dedupe_rating_events(read_event_stream(spark, folder, max_files_per_trigger=1)))
+    assert sorted(r.offset for r in out.collect()) == [0, 9]
