@@ -36,11 +36,17 @@ def _reviews(t: RawTables) -> DataFrame:
 
 
 def ingest_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _catalog(RawTables(spark, tables_dir))
+    """The catalog as stored partitioned by year, in a fresh folder below the shared checkpoint folder."""
+    cleaned, path = _catalog(RawTables(spark, tables_dir)), fresh_dir(spark, "catalog")
+    write_partitioned(cleaned, path, "year")
+    return read_stored_catalog(spark, path).select(cleaned.columns)
 
 
 def ingest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _reviews(RawTables(spark, tables_dir))
+    """The reviews as stored partitioned by movie, in a fresh folder below the shared checkpoint folder."""
+    cleaned, path = _reviews(RawTables(spark, tables_dir)), fresh_dir(spark, "reviews")
+    write_partitioned(cleaned, path, "movie")
+    return read_stored_reviews(spark, path).select(cleaned.columns)
 
 
 def latest_movie_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,8 +67,10 @@ def enriched_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_rating_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = RawTables(spark, tables_dir)
-    return ingest.build_rating_events(t.rating_log, t.meta)
+    """The messages built from the ratings log, as published to files that the event readers take in."""
+    t, path = RawTables(spark, tables_dir), fresh_dir(spark, "published_events")
+    ingest.write_rating_events(ingest.build_rating_events(t.rating_log, t.meta), path)
+    return spark.read.parquet(path).selectExpr("string(key) as key", "string(value) as value", "timestamp")
 
 
 def decode_rating_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -152,3 +152,10 @@ def test_stored_tables_keep_further_columns(spark, scratch):
     assert sorted(map(tuple, stored.select(catalog.columns).collect())) == sorted(rows) and stored.columns[-1] == "year"
     write_partitioned(catalog.where("false"), f"{scratch}/none", "year")
     assert read_stored_catalog(spark, f"{scratch}/none").count() == 0
+
+
+def test_ingest_queries_return_what_they_stored(spark):
+    tables = os.path.join(data_root(), "odd")
+    for query, partition in ((jobs.ingest_catalog, "year="), (jobs.ingest_reviews, "movie=")):
+        files = query(spark, tables).inputFiles()
+        assert files and all(partition in f for f in files)
