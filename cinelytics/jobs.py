@@ -17,7 +17,7 @@ from cinelytics.plans import indexing, ingest
 from cinelytics.plans import meta_reports as meta
 from cinelytics.plans import rating_reports as rat
 from cinelytics.plans import review_reports as rev
-from cinelytics.plans import review_duplicates, scorecards
+from cinelytics.plans import orphan_matches, review_duplicates, scorecards
 from cinelytics.sinks.batch import write_partitioned
 from cinelytics.sources.tables import RawTables, read_stored_catalog, read_stored_reviews
 from cinelytics.streaming import jobs as stream_jobs
@@ -387,6 +387,11 @@ def review_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review_duplicates.review_near_duplicates(_reviews(t).unionByName(ingest.ingest_reviews(t.review_reposts)))
 
 
+def match_orphan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = RawTables(spark, tables_dir)
+    return orphan_matches.match_orphan_reviews(_reviews(t), _catalog(t))
+
+
 def rapid_rater_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_jobs.run_rapid_rater_alerts(spark, RawTables(spark, tables_dir).events_path())
 
