@@ -33,6 +33,11 @@ def title_form(title: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.lower(_col(title)), f"[{WHITE_SPACE}]+", " "))
 
 
+def letter_words(text: Column | str) -> Column:
+    """The maximal runs of Unicode letters of a text, in order and lower-cased; null for null."""
+    return F.transform(F.regexp_extract_all(_col(text), F.lit(r"(\p{L}+)"), 1), lambda word: F.lower(word))
+
+
 def genre_tokens(genres: Column | str) -> Column:
     """Array of genre tokens of a ``;``-separated genre list.
 

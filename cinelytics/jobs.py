@@ -9,6 +9,7 @@ computed in the same plan here; a deployment that stores the ingested tables
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinelytics.config import fresh_dir
 from cinelytics.plans import catalog_reports as cat
@@ -17,8 +18,8 @@ from cinelytics.plans import indexing, ingest
 from cinelytics.plans import meta_reports as meta
 from cinelytics.plans import rating_reports as rat
 from cinelytics.plans import review_reports as rev
-from cinelytics.plans import orphan_matches, review_duplicates, scorecards
-from cinelytics.sinks.batch import write_partitioned
+from cinelytics.plans import erasure, orphan_matches, review_duplicates, review_figures, review_search, scorecards
+from cinelytics.sinks.batch import write_json, write_partitioned
 from cinelytics.sources.tables import RawTables, read_stored_catalog, read_stored_reviews
 from cinelytics.streaming import jobs as stream_jobs
 from cinelytics.streaming import queries
@@ -103,6 +104,40 @@ def merge_review_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stored_reviews(spark, path)
 
 
+def refresh_review_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per movie, the review figures before and after the delivery ``review_reposts``.
+
+    Stored reviews, their figures and the three review reports in their new state lie
+    in one fresh folder below the shared checkpoint folder.
+    """
+    t, work = RawTables(spark, tables_dir), fresh_dir(spark, "review_figures")
+    reviews, figures = f"{work}/reviews", f"{work}/figures"
+    write_partitioned(_reviews(t), reviews, "movie")
+    review_figures.store_review_figures(read_stored_reviews(spark, reviews), figures)
+    delivery = ingest.ingest_reviews(t.review_reposts)
+    version = review_figures.refresh_review_figures(spark, reviews, figures, delivery, f"{work}/quarantine")
+    for name, report in review_figures.reports_from_figures(review_figures.read_review_figures(spark, figures), _catalog(t)).items():
+        write_json(report, f"{work}/reports/{name}")
+    return review_figures.refreshed_movies(spark, figures, version)
+
+
+def search_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best reviews for the default words, from an index in a fresh folder below the shared checkpoint folder."""
+    index = fresh_dir(spark, "review_search")
+    review_search.index_reviews(_reviews(RawTables(spark, tables_dir)), index)
+    return review_search.search_reviews(spark, index)
+
+
+def erase_user_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows removed when the default person is erased from copies of the tables below the shared checkpoint folder."""
+    t, work = RawTables(spark, tables_dir), fresh_dir(spark, "erasure/tables")
+    reviews, ratings, events = (f"{work}/{name}" for name in ("reviews", "ratings", "events"))
+    write_partitioned(_reviews(t), reviews, "movie")
+    erasure.store_by_user(t.rating_log, F.col("user_id"), ratings)
+    erasure.store_by_user(t.events, erasure.user_of_key(), events)
+    return erasure.erase_user_data(spark, reviews, ratings, events)
+
+
 def link_movie_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = RawTables(spark, tables_dir)
     return scorecards.link_movie_tables(t.meta, _catalog(t))
@@ -396,6 +431,14 @@ def rapid_rater_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_jobs.run_rapid_rater_alerts(spark, RawTables(spark, tables_dir).events_path())
 
 
+def current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_jobs.run_current_ratings(spark, RawTables(spark, tables_dir).rating_log, RawTables(spark, tables_dir).events_path())
+
+
+def title_window_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_jobs.run_title_window_corrections(spark, RawTables(spark, tables_dir).events_path())
+
+
 def archive_rating_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_jobs.run_archive_rating_events(spark, RawTables(spark, tables_dir).events_path())
 

@@ -186,6 +186,17 @@ def merge_review_delivery(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     return stored.join(replaced, ["movie", "username"], "left_anti").select(stored.columns).unionByName(named)
 
 
+def reviews_of(stored: DataFrame, movies: DataFrame) -> DataFrame:
+    """The stored reviews of the given movies (a column ``movie``); folders of other movies are not read.
+
+    The list of movies is broadcast: it is no longer than the list of folders that
+    Spark's driver holds for the table. Spark only prunes folders by a list that has
+    a condition of its own, so it gets one that every name meets.
+    """
+    named = movies.select("movie").where(F.col("movie") >= "").distinct()
+    return stored.join(F.broadcast(named), "movie", "left_semi").select(stored.columns)
+
+
 def update_stored_reviews(spark: SparkSession, path: str, delivery: DataFrame, quarantine_path: str) -> None:
     """Merge a delivery into the reviews stored at ``path``, and set its rows without a username aside.
 
@@ -194,7 +205,7 @@ def update_stored_reviews(spark: SparkSession, path: str, delivery: DataFrame, q
     """
     delivery.where(F.col("username").isNull()).write.mode("overwrite").parquet(quarantine_path)
     named = delivery.where(F.col("username").isNotNull())
-    stored = read_stored_reviews(spark, path).join(named.select("movie").distinct(), "movie", "left_semi")
+    stored = reviews_of(read_stored_reviews(spark, path), named)
     merged = merge_review_delivery(stored, named)
     staged = fresh_dir(spark, "merged_reviews")
     merged.write.parquet(staged)

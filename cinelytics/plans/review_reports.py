@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelytics.functions.numbers import exact_mean, format_tenth_half_even, round_tenth_half_up
-from cinelytics.functions.text import genre_tokens, movie_from_file_name, movie_key, normalize_movie, strip_white_space
+from cinelytics.functions.text import genre_tokens, letter_words, movie_from_file_name, movie_key, normalize_movie, strip_white_space
 from cinelytics.operators.genres import explode_genres
 
 REVIEW_COLUMNS = ["username", "rating", "title", "review", "movie"]
@@ -63,7 +63,12 @@ def _keyed_catalog(catalog: DataFrame) -> DataFrame:
 def review_vs_catalog_rating(reviews: DataFrame, catalog: DataFrame, limit: int | None = 100) -> DataFrame:
     """Reviewers' mean score (text, one decimal, half to even) and count beside
     the catalog's rating and rater count; first ``limit`` rows by name, year."""
-    stats = review_movie_stats(reviews).select(
+    return stats_vs_catalog_rating(review_movie_stats(reviews), catalog, limit)
+
+
+def stats_vs_catalog_rating(stats: DataFrame, catalog: DataFrame, limit: int | None = 100) -> DataFrame:
+    """:func:`review_vs_catalog_rating` from the rows of :func:`review_movie_stats`."""
+    stats = stats.select(
         "movie", format_tenth_half_even(F.col("_mean")).alias("avg_rating"), "num_raters_revs"
     )
     joined = _keyed_catalog(catalog).join(stats, "movie", "inner")
@@ -85,7 +90,12 @@ def genre_review_stats(reviews: DataFrame, catalog: DataFrame, limit: int | None
     """Per genre: the rounded mean of per-movie review means (as written in
     :func:`review_vs_catalog_rating`) and the total count of rated reviews;
     the first ``limit`` genres."""
-    stats = review_movie_stats(reviews).select(
+    return stats_per_genre(review_movie_stats(reviews), catalog, limit)
+
+
+def stats_per_genre(stats: DataFrame, catalog: DataFrame, limit: int | None = 100) -> DataFrame:
+    """:func:`genre_review_stats` from the rows of :func:`review_movie_stats`."""
+    stats = stats.select(
         "movie", format_tenth_half_even(F.col("_mean")).alias("_text"), "num_raters_revs"
     )
     matched = _keyed_catalog(catalog).select("movie", "genres").join(stats, "movie", "inner")
@@ -218,8 +228,7 @@ def review_term_frequencies(reviews: DataFrame) -> DataFrame:
     each of its words once as an occurrence and each distinct word once more
     as a use; one explode and one partial aggregate give both counts.
     """
-    runs = F.regexp_extract_all(F.col("review"), F.lit(r"(\p{L}+)"), 1)
-    words = reviews.select(F.transform(runs, lambda x: F.lower(x)).alias("w"))
+    words = reviews.select(letter_words("review").alias("w"))
     tagged = F.concat(
         F.transform("w", lambda x: F.struct(x.alias("word"), F.lit(False).alias("use"))),
         F.transform(F.array_distinct("w"), lambda x: F.struct(x.alias("word"), F.lit(True).alias("use"))),

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -23,6 +23,13 @@ _OUT_SCHEMA = "partition int, offset bigint, timestamp timestamp, key binary, va
 _STATE_SCHEMA = "h1 array<bigint>, h2 array<bigint>, ts array<bigint>"
 
 
+def copy_digest() -> list[Column]:
+    """Columns h1 and h2, which are equal for messages with equal key, value and timestamp."""
+    copied = ["key", "value", "timestamp"]
+    fields = [F.col(c) for c in copied] + [F.col(c).isNull() for c in copied]  # hashes skip nulls
+    return [F.xxhash64(*fields).alias("h1"), F.xxhash64(F.lit("copy-digest"), *fields).alias("h2")]
+
+
 def _first_copies(delay_ms: int):
     def emit(_bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True)
@@ -63,8 +70,6 @@ def first_arrivals(
     until the watermark passes its event time plus ``delay_ms``. ``buckets``
     bounds the number of state rows; raise it with the message rate.
     """
-    copied = ["key", "value", "timestamp"]
-    fields = [F.col(c) for c in copied] + [F.col(c).isNull() for c in copied]  # hashes skip nulls
     cols = envelope.select(
         "partition",
         "offset",
@@ -72,8 +77,7 @@ def first_arrivals(
         "key",
         "value",
         F.unix_millis("timestamp").alias("ms"),
-        F.xxhash64(*fields).alias("h1"),
-        F.xxhash64(F.lit("copy-digest"), *fields).alias("h2"),
+        *copy_digest(),
     ).withColumn("bucket", F.pmod(F.col("h1"), F.lit(buckets)))
     if envelope.isStreaming:
         cols = cols.withWatermark("timestamp", delay)

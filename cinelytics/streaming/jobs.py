@@ -15,7 +15,7 @@ from cinelytics.config import fresh_dir
 from cinelytics.plans.ingest import decode_rating_events
 from cinelytics.sinks.stream import StreamSinks, publish_stream, run_to_table
 from cinelytics.sources.events import read_event_stream
-from cinelytics.streaming import queries
+from cinelytics.streaming import current_ratings, queries, window_corrections
 from cinelytics.streaming.dedupe import dedupe_rating_events
 from cinelytics.streaming.rapid_raters import rapid_rater_alerts
 
@@ -139,6 +139,22 @@ def run_rapid_rater_alerts(spark: SparkSession, events_path: str) -> DataFrame:
     return _run_append(spark, "rapid_rater_alerts", rapid_rater_alerts(decoded_stream(spark, events_path)))
 
 
+def run_current_ratings(spark: SparkSession, log: DataFrame, events_path: str) -> DataFrame:
+    """Present ratings: the log first, then every message of the stream."""
+    work = fresh_dir(spark, "streams/current_ratings")
+    current_ratings.start_current_ratings(current_ratings.ratings_of_log(log), f"{work}/ratings")
+    events = decoded_stream(spark, events_path)
+    current_ratings.follow_ratings(events, f"{work}/ratings", f"{work}/checkpoint", available_now=True).awaitTermination()
+    return current_ratings.read_current_ratings(spark, f"{work}/ratings")
+
+
+def run_title_window_corrections(spark: SparkSession, events_path: str) -> DataFrame:
+    work = fresh_dir(spark, "streams/title_window_corrections")
+    messages = read_event_stream(spark, events_path)
+    window_corrections.follow_title_windows(messages, f"{work}/windows", f"{work}/checkpoint", available_now=True).awaitTermination()
+    return window_corrections.last_title_windows(spark, f"{work}/windows")
+
+
 def archive_rating_events(
     spark: SparkSession,
     events_path: str,
