@@ -33,6 +33,11 @@ def _reviews(t: RawTables) -> DataFrame:
     return ingest.ingest_reviews(t.reviews)
 
 
+def _published(report: DataFrame, name: str) -> DataFrame:
+    """The report as published to a JSON folder and a search index, below a fresh folder of the shared checkpoint folder."""
+    return indexing.publish_report(report, name, fresh_dir(report.sparkSession, "reports"))
+
+
 # Ingest and cleaning ---------------------------------------------------------
 
 
@@ -156,23 +161,23 @@ def rating_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def movies_in_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.movies_in_year(_catalog(RawTables(spark, tables_dir)))
+    return _published(cat.movies_in_year(_catalog(RawTables(spark, tables_dir))), "movies_in_year")
 
 
 def genre_avg_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.genre_avg_rating(_catalog(RawTables(spark, tables_dir)))
+    return _published(cat.genre_avg_rating(_catalog(RawTables(spark, tables_dir))), "genre_avg_rating")
 
 
 def genre_avg_runtime(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.genre_avg_runtime(_catalog(RawTables(spark, tables_dir)))
+    return _published(cat.genre_avg_runtime(_catalog(RawTables(spark, tables_dir))), "genre_avg_runtime")
 
 
 def runtime_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.runtime_extremes(_catalog(RawTables(spark, tables_dir)))
+    return _published(cat.runtime_extremes(_catalog(RawTables(spark, tables_dir))), "runtime_extremes")
 
 
 def search_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.search_movies(_catalog(RawTables(spark, tables_dir)))
+    return _published(cat.search_movies(_catalog(RawTables(spark, tables_dir))), "search_movies")
 
 
 def catalog_genre_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,25 +224,25 @@ def genre_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def movie_reviews_at_least(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rev.movie_reviews_at_least(_reviews(RawTables(spark, tables_dir)))
+    return _published(rev.movie_reviews_at_least(_reviews(RawTables(spark, tables_dir))), "movie_reviews_at_least")
 
 
 def user_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rev.user_reviews(_reviews(RawTables(spark, tables_dir)))
+    return _published(rev.user_reviews(_reviews(RawTables(spark, tables_dir))), "user_reviews")
 
 
 def review_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rev.review_length_stats(_reviews(RawTables(spark, tables_dir)))
+    return _published(rev.review_length_stats(_reviews(RawTables(spark, tables_dir))), "review_length_stats")
 
 
 def review_vs_catalog_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = RawTables(spark, tables_dir)
-    return rev.review_vs_catalog_rating(_reviews(t), _catalog(t))
+    return _published(rev.review_vs_catalog_rating(_reviews(t), _catalog(t)), "review_vs_catalog_rating")
 
 
 def genre_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = RawTables(spark, tables_dir)
-    return rev.genre_review_stats(_reviews(t), _catalog(t))
+    return _published(rev.genre_review_stats(_reviews(t), _catalog(t)), "genre_review_stats")
 
 
 def review_movie_names(spark: SparkSession, tables_dir: str) -> DataFrame:

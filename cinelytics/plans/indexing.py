@@ -4,9 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.plans.suite import suite_reports
+from cinelytics.sinks.batch import write_json
 from cinelytics.sinks.bulk_index import read_bulk_index, start_bulk_index, write_bulk_index
 
 
+def publish_report(report: DataFrame, name: str, folder: str) -> DataFrame:
+    """Replace the JSON folder ``results/<name>`` and the search index ``name`` below ``folder``.
+
+    The report is computed once; the index is written from the JSON rows, which are returned.
+    """
+    path = f"{folder}/results/{name}"
+    write_json(report, path)
+    published = report.sparkSession.read.schema(report.schema).json(path)
+    write_bulk_index(published, f"{folder}/indexes", name)
+    return published
+
+
 def index_report_results(
     spark: SparkSession, catalog: DataFrame, reviews: DataFrame, streams: dict[str, tuple[DataFrame, tuple[str, ...]]], folder: str
 ) -> DataFrame:

@@ -77,12 +77,13 @@ class _Files:
 class BatchWriter(DataSourceWriter):
     def __init__(self, options: dict[str, str], overwrite: bool):
         self.files, self.overwrite = _Files(options), overwrite
+        self.commit_name = options.get("commit") or uuid.uuid4().hex
 
     def write(self, iterator: Iterator[Row]) -> Written:
         return self.files.write(iterator)
 
     def commit(self, messages: list[Written | None]) -> None:
-        self.files.list_files(messages, f"batch-{uuid.uuid4().hex}", self.overwrite)
+        self.files.list_files(messages, f"batch-{self.commit_name}", self.overwrite)
 
     def abort(self, messages: list[Written | None]) -> None:
         self.files.drop(messages)
@@ -158,10 +159,15 @@ def documents(df: DataFrame, id_columns: Sequence[str] = ()) -> DataFrame:
     return df.select(identity.alias("id"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("document"))
 
 
-def write_bulk_index(df: DataFrame, folder: str, index: str, id_columns: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Write a result to ``index``; ``overwrite`` replaces the whole index, ``append`` adds to it."""
+def write_bulk_index(
+    df: DataFrame, folder: str, index: str, id_columns: Sequence[str] = (), mode: str = "overwrite", commit: str = ""
+) -> None:
+    """Write a result to ``index``; ``overwrite`` replaces the whole index, ``append`` adds to it.
+
+    A write with the name of an earlier ``commit`` takes that one's place.
+    """
     df.sparkSession.dataSource.register(BulkIndexSource)
-    documents(df, id_columns).write.format(FORMAT).mode(mode).option("index", index).save(folder)
+    documents(df, id_columns).write.format(FORMAT).mode(mode).options(index=index, commit=commit).save(folder)
 
 
 def start_bulk_index(df: DataFrame, folder: str, index: str, id_columns: Sequence[str], checkpoint: str, available_now: bool = False) -> StreamingQuery:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinelytics.sinks.batch import IndexTarget
+from cinelytics.sinks.bulk_index import write_bulk_index
 
 
 @dataclass(frozen=True)
@@ -16,7 +17,8 @@ class StreamSinks:
     ``parquet_path`` receives one sub-folder per micro-batch id, replaced when
     a batch is replayed after a failure, so a restart never stores rows twice.
     ``index`` receives documents whose id is built from ``id_columns``, so a
-    replayed batch overwrites its own documents. ``console`` prints each batch.
+    replayed batch overwrites its own documents. ``bulk_path`` receives the same
+    documents as bulk files. ``console`` prints the first rows of each batch.
     """
 
     parquet_path: str | None = None
@@ -24,6 +26,7 @@ class StreamSinks:
     index_name: str | None = None
     id_columns: tuple[str, ...] = ()
     console: bool = False
+    bulk_path: str | None = None
 
 
 def _write_batch(sinks: StreamSinks, batch: DataFrame, batch_id: int) -> None:
@@ -33,6 +36,8 @@ def _write_batch(sinks: StreamSinks, batch: DataFrame, batch_id: int) -> None:
             batch.show(20, truncate=False)
         if sinks.parquet_path is not None:
             batch.write.mode("overwrite").parquet(f"{sinks.parquet_path.rstrip('/')}/batch_id={batch_id}")
+        if sinks.bulk_path is not None:
+            write_bulk_index(batch, sinks.bulk_path, sinks.index_name, sinks.id_columns, "append", f"stream-{batch_id}")
         if sinks.index is not None:
             docs = batch
             options = sinks.index.options()

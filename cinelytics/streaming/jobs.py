@@ -7,6 +7,7 @@ as a long-running job with caller-chosen sinks and checkpoint.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,26 +67,35 @@ def _run_per_batch(
     )
     query.awaitTermination()
     stored = spark.read.parquet(out)
-    if latest_only:
-        last = stored.agg(F.max("batch_id")).scalar()
-        stored = stored.where(F.col("batch_id") == last)
-    return stored.drop("batch_id")
+    return _last_batch(stored) if latest_only else stored.drop("batch_id")
+
+
+def _last_batch(stored: DataFrame) -> DataFrame:
+    return stored.where(F.col("batch_id") == stored.agg(F.max("batch_id")).scalar()).drop("batch_id")
+
+
+def _run_published(spark: SparkSession, name: str, stream: DataFrame) -> DataFrame:
+    """Run into a Parquet folder, the bulk files of index ``name`` and the console, side by side in one fresh folder."""
+    work = fresh_dir(spark, f"streams/{name}")
+    sinks = StreamSinks(parquet_path=f"{work}/out", bulk_path=f"{work}/indexes", console=True)
+    start_published(stream, name, sinks, f"{work}/checkpoint", available_now=True).awaitTermination()
+    return spark.read.parquet(f"{work}/out").drop("batch_id")
 
 
 def run_rating_deviation(spark: SparkSession, events_path: str, catalog: DataFrame) -> DataFrame:
-    return _run_append(spark, "rating_deviation", queries.rating_deviation(decoded_stream(spark, events_path), catalog))
+    return _run_published(spark, "rating_deviation", queries.rating_deviation(decoded_stream(spark, events_path), catalog))
 
 
 def run_user_window_rating(spark: SparkSession, events_path: str) -> DataFrame:
-    return _run_append(spark, "user_window_rating", queries.user_window_rating(decoded_stream(spark, events_path)))
+    return _run_published(spark, "user_window_rating", queries.user_window_rating(decoded_stream(spark, events_path)))
 
 
 def run_title_window_rating(spark: SparkSession, events_path: str) -> DataFrame:
-    return _run_append(spark, "title_window_rating", queries.title_window_rating(decoded_stream(spark, events_path)))
+    return _run_published(spark, "title_window_rating", queries.title_window_rating(decoded_stream(spark, events_path)))
 
 
 def run_genre_window_rating(spark: SparkSession, events_path: str) -> DataFrame:
-    return _run_append(spark, "genre_window_rating", queries.genre_window_rating(decoded_stream(spark, events_path)))
+    return _run_published(spark, "genre_window_rating", queries.genre_window_rating(decoded_stream(spark, events_path)))
 
 
 def run_title_sliding_window_rating(spark: SparkSession, events_path: str) -> DataFrame:
@@ -114,8 +124,12 @@ def run_window_top_titles(spark: SparkSession, events_path: str, k: int = 3) ->
 
 
 def run_top_earning_titles(spark: SparkSession, events_path: str, k: int = 5) -> DataFrame:
+    """The last top ``k``; each trigger prints the whole list anew."""
+    work = fresh_dir(spark, "streams/top_earning_titles")
     stream = queries.top_earning_titles(decoded_stream(spark, events_path), k)
-    return _run_per_batch(spark, "top_earning_titles", stream, "complete", latest_only=True)
+    sinks = StreamSinks(parquet_path=f"{work}/out", console=True)
+    start_published(stream, "top_earning_titles", sinks, f"{work}/checkpoint", "complete", available_now=True).awaitTermination()
+    return _last_batch(spark.read.parquet(f"{work}/out"))
 
 
 def run_title_earning_leaderboard(spark: SparkSession, events_path: str, k: int = 5) -> DataFrame:
@@ -193,10 +207,11 @@ def start_published(
     sinks: StreamSinks,
     checkpoint: str,
     output_mode: str = "append",
+    available_now: bool = False,
 ):
-    """Start a long-running query that writes each micro-batch to all
-    ``sinks`` (Parquet folder, search index, console) from one checkpoint."""
-    if sinks.index is not None:
-        ids = sinks.id_columns or ROW_IDS.get(name, ())
-        sinks = StreamSinks(sinks.parquet_path, sinks.index, sinks.index_name or name, ids, sinks.console)
-    return publish_stream(stream, sinks, checkpoint, output_mode, query_name=name)
+    """Start a query that writes each micro-batch to all ``sinks`` (Parquet
+    folder, search index, console) from one checkpoint. The index is called
+    ``name`` unless the sinks say otherwise."""
+    ids = sinks.id_columns or ROW_IDS.get(name, ())
+    sinks = replace(sinks, index_name=sinks.index_name or name, id_columns=ids)
+    return publish_stream(stream, sinks, checkpoint, output_mode, available_now, query_name=name)
