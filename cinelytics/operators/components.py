@@ -81,10 +81,9 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 def component_sizes(edges: DataFrame, left: str, right: str, labels: DataFrame) -> DataFrame:
     """Per component: number of ``right`` nodes and of ``left`` nodes."""
     rights = labels.groupBy("label").agg(F.count(F.lit(1)).alias("rights"))
+    known = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull())
     lefts = (
-        edges.select(left, right)
-        .where(F.col(left).isNotNull() & F.col(right).isNotNull())
-        .join(labels, right)
+        salted_join(known, labels, [right], "inner", [left])
         .select(left, "label")
         .distinct()
         .groupBy("label")

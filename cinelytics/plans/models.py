@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelytics.functions.text import genre_tokens, runtime_minutes
+from cinelytics.operators.joins import salted_join
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,8 @@ def recommend_unrated(train: DataFrame, mu: float, movie: DataFrame, user: DataF
         "user_id", (F.lit(k) + F.coalesce("seen", F.lit(0))).alias("reach")
     )
     spots = reach.select("user_id", F.explode(F.sequence(F.lit(1), F.col("reach").cast("int"))).alias("position"))
-    candidates = spots.join(short.select("position", "movie_id", "movie_bias"), "position").join(
+    # Every user asks for the first positions, so each of them is dealt to several tasks.
+    candidates = salted_join(spots, short.select("position", "movie_id", "movie_bias"), ["position"], "inner", ["user_id"]).join(
         rated, ["user_id", "movie_id"], "left_anti"
     )
     ranked = candidates.withColumn(

@@ -6,12 +6,13 @@ taken per movie before the join, so the join sees one row per reviewed movie
 and a hot movie never skews it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelytics.functions.numbers import exact_mean, format_tenth_half_even, round_tenth_half_up
 from cinelytics.functions.text import genre_tokens, letter_words, movie_from_file_name, movie_key, normalize_movie, strip_white_space
 from cinelytics.operators.genres import explode_genres
+from cinelytics.operators.joins import salted_join
 
 REVIEW_COLUMNS = ["username", "rating", "title", "review", "movie"]
 
@@ -145,22 +146,17 @@ def top_reviewers(reviews: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "username", "reviews", "movies", "avg_rating")
 
 
-def _matched_reviews(reviews: DataFrame, catalog: DataFrame, cols: list[str]) -> DataFrame:
-    """Review rows joined to every catalog row with the same key."""
-    keyed = _keyed_catalog(catalog).select("movie", *cols).where(F.col("movie").isNotNull())
-    return reviews.join(keyed, "movie", "inner")
-
-
 def user_genre_preferences(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per reviewer and catalog genre: count and mean of rated reviews.
 
-    The catalog is aggregated to one token list per key first, so each review
-    row joins at most once per catalog row and explodes locally.
+    Each review row meets every catalog row of its key and explodes there. The
+    reviews of one movie are dealt to several tasks by user.
     """
     rated = reviews.where(F.col("rating").isNotNull() & F.col("username").isNotNull()).select(
         "movie", "username", "rating"
     )
-    matched = _matched_reviews(rated, catalog, ["genres"])
+    keyed = _keyed_catalog(catalog).select("movie", "genres").where(F.col("movie").isNotNull())
+    matched = salted_join(rated, keyed, ["movie"], "inner", ["username"])
     return (
         matched.select("username", "rating", F.explode(genre_tokens("genres")).alias("genre"))
         .groupBy("username", "genre")
@@ -267,13 +263,22 @@ def duplicate_review_texts(reviews: DataFrame, min_length: int = 20) -> DataFram
     return texts.join(counted, "_digest").select("text", "rows", "pairs", "movies", "users")
 
 
-def approx_rating_quantiles(reviews: DataFrame, catalog: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of review scores per catalog
-    genre, from mergeable quantile sketches (rank error ``1/accuracy``)."""
-    rated = reviews.where(F.col("rating").isNotNull()).select("movie", "rating")
-    matched = _matched_reviews(rated, catalog, ["genres"])
-    values = matched.select("rating", F.explode(genre_tokens("genres")).alias("genre"))
-    q = F.percentile_approx("rating", [0.5, 0.9], accuracy)
-    return values.groupBy("genre").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
-        "genre", "n", F.col("_q")[0].cast("int").alias("median"), F.col("_q")[1].cast("int").alias("p90")
+def approx_rating_quantiles(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Median and 90th percentile of review scores per catalog genre.
+
+    Reviews are counted per movie and score before they meet the catalog, so a
+    much-reviewed movie is a few rows there. A genre's quantile is its smallest
+    score that the running count carries far enough, which leaves no error.
+    """
+    scores = reviews.where(F.col("rating").isNotNull()).groupBy("movie", "rating").agg(F.count(F.lit(1)).alias("n"))
+    keyed = _keyed_catalog(catalog).select("movie", F.explode(genre_tokens("genres")).alias("genre"))
+    counts = scores.join(keyed, "movie").groupBy("genre", "rating").agg(F.sum("n").alias("n"))
+    genre = Window.partitionBy("genre")
+    running = counts.select(
+        "genre", "rating", F.sum("n").over(genre.orderBy("rating")).alias("upto"), F.sum("n").over(genre).alias("all")
     )
+
+    def quantile(percent: int) -> Column:
+        return F.min(F.when(F.col("upto") * 100 >= F.col("all") * percent, F.col("rating")))
+
+    return running.groupBy("genre").agg(F.max("all").alias("n"), quantile(50).alias("median"), quantile(90).alias("p90"))
