@@ -144,7 +144,7 @@ def test_similar_movies_heavy_path_matches_sql(spark):
 
     log = spark.read.parquet(f"{tables('odd')}/rating_log.parquet")
     expected = run_sql(read_sql("similar_movies"), tables("odd"))
-    # Nearly every user counts as heavy here, so the dense block products carry the work.
+    # Nearly every user counts as heavy here, so nearly every list travels in pieces.
     ok, why = same_rows(similar_movies(log, heavy_degree=2).toPandas(), expected, rel=1e-12)
     assert ok, why
 
@@ -170,3 +170,11 @@ def test_event_genre_names_match_literal_parsing(spark, folder):
                              None if name is None else str(name)))
     got = [tuple(r) for r in jobs.event_genre_names(spark, tables(folder)).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_similar_movies_never_send_pairs_between_tasks(spark):
+    from cinelytics.plans.rating_reports import similar_movies
+
+    plan = similar_movies(spark.read.parquet(f"{tables('odd')}/rating_log.parquet"))._jdf.queryExecution().executedPlan().toString()
+    after_lists = plan.split("REPARTITION_BY_NUM")[0]
+    assert "HashAggregate" in after_lists and after_lists.count("Exchange") == 1
