@@ -55,3 +55,15 @@ def test_stored_table_is_updated_only_where_named(spark, scratch):
         assert rows(read_stored_reviews(spark, path)) == sorted(MERGED, key=repr)
     assert before and files_of_b() == before
     assert [r.review for r in spark.read.parquet(aside).collect()] == ["set aside"]
+
+
+def test_known_columns_spare_a_listing_of_all_folders(spark, scratch):
+    rows = spark.range(80).selectExpr("'ann' username", "7 rating", "'t' title", "'made up' review", "string(id) movie")
+    write_partitioned(rows, f"{scratch}/many", "movie")
+    jobs = {}
+    for columns in (rows.schema, None):
+        spark.sparkContext.setJobGroup(f"list {columns is None}", "")
+        stored = read_stored_reviews(spark, f"{scratch}/many", columns=columns)
+        jobs[columns is None] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"list {columns is None}"))
+        assert stored.schema["movie"].dataType == rows.schema["movie"].dataType and stored.count() == 80
+    assert jobs[False] == 1 < jobs[True]
