@@ -4,13 +4,17 @@ Encoding a text as one piece costs more than encoding its parts, and repeats the
 same work for every word seen before. Two bytes that stand next to each other in
 no token of the vocabulary can never be merged, so a text may be cut between
 them. Fragments between such cuts are encoded on their own, each distinct one
-once per worker, and their ids put together again.
+once per worker, and their ids put together again. Texts are cut at white space,
+and words once more between letters that stand side by side in no token.
 """
 
+import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +49,7 @@ def certain_cuts(tokenizer: Tokenizer, word_end: str = "</w>") -> str:
 
     These are the ASCII characters whose byte has no neighbour in any token, so
     that both pairs around it are certain cuts, and that yield no token
-    themselves. A pair between two letters may be just as certain, but a cut
-    there would give the first part a word end that it does not have.
+    themselves. For cuts between letters see :func:`letter_cuts`.
     """
     alphabet = byte_alphabet()
     joined: set[int] = set()
@@ -59,6 +62,12 @@ def certain_cuts(tokenizer: Tokenizer, word_end: str = "</w>") -> str:
     )
 
 
+def letter_cuts(tokenizer: Tokenizer) -> list[str]:
+    """The pairs of small ASCII letters that stand side by side in no token: no merge reaches across them."""
+    joined = {token[i : i + 2] for token in tokenizer.get_vocab(with_added_tokens=True) for i in range(len(token) - 1)}
+    return [a + b for a in ascii_lowercase for b in ascii_lowercase if a + b not in joined]
+
+
 class FragmentEncoder:
     """Encodes texts by fragments and remembers the fragments it has met."""
 
@@ -67,24 +76,49 @@ class FragmentEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.fragments = re.compile(f"[^{re.escape(certain_cuts(self.tokenizer))}]+").findall
+        # The first part of a cut word has no word end, so it is encoded by a tokenizer that adds none.
+        inner = json.loads(definition)
+        inner["model"]["end_of_word_suffix"] = None
+        self.inner = Tokenizer.from_str(json.dumps(inner))
+        self.pairs = letter_cuts(self.tokenizer)
+        self.cut = re.compile("|".join(f"(?<={a})(?={b})" for a, b in self.pairs) or r"(?!)", re.A | re.I).split
         self.decode = decode
         self.forget()
 
     def forget(self) -> None:
         self.ids: dict[str, bytes] = {}
+        self.starts: dict[str, list[int]] = {}
         self.decoded: dict[str, str] = {}
         self.held = 0
 
+    def _encode_new(self, words: list[str]) -> list[list[int]]:
+        """Token ids of fragments; each distinct part of a cut word is encoded once."""
+        small = " ".join(words).lower()
+        found_pairs = [pair for pair in self.pairs if pair in small]
+        listed = small.split(" ") if found_pairs else []
+        at = {i for pair in found_pairs for i, word in enumerate(listed) if pair in word}
+        cut = {i: self.cut(words[i]) for i in at if words[i].isascii() and words[i].isalpha()}
+        if not cut:
+            return [f.ids for f in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ends = [cut[i][-1] if i in cut else word for i, word in enumerate(words)]
+        found = [f.ids for f in self.tokenizer.encode_batch_fast(ends, add_special_tokens=False)]
+        new = list({part for parts in cut.values() for part in parts[:-1]}.difference(self.starts))
+        self.starts.update(zip(new, (f.ids for f in self.inner.encode_batch_fast(new, add_special_tokens=False))))
+        self.held += sum(BYTES_EACH + 40 * len(part) for part in new)
+        for i, parts in cut.items():
+            found[i] = [token for part in parts[:-1] for token in self.starts[part]] + found[i]
+        return found
+
     def encode(self, text: str) -> tuple[np.ndarray, str]:
         """Token ids of a text, and the text that they decode to (empty without ``decode``)."""
         parts = self.fragments(text)
         new = list(set(parts).difference(self.ids))
         if new:
-            found = [f.ids for f in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            found = self._encode_new(new)
             if self.decode:
                 self.decoded.update(zip(new, self.tokenizer.decode_batch(found, skip_special_tokens=False)))
-            self.ids.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in found)))
-            self.held += sum(BYTES_EACH + 8 * len(part) for part in new)
+            self.ids.update(zip(new, (array("i", ids).tobytes() for ids in found)))
+            self.held += BYTES_EACH * len(new) + 8 * sum(map(len, new))
         ids = np.frombuffer(b"".join(map(self.ids.__getitem__, parts)), np.int32)
         decoded = " ".join(filter(None, map(self.decoded.__getitem__, parts))) if self.decode else ""
         if self.held > REMEMBERED_BYTES:

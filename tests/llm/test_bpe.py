@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cinelytics.llm.bpe import FragmentEncoder, certain_cuts, encode_documents, tokenizer_file
+from cinelytics.llm.bpe import FragmentEncoder, certain_cuts, encode_documents, letter_cuts, tokenizer_file
 
 PATH = tokenizer_file("word_bpe_49k.json")
 WHOLE = Tokenizer.from_file(PATH)
@@ -31,6 +31,19 @@ def test_fragments_encode_as_the_whole_text(text):
     assert by_fragments(text) == whole(text)
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.text(st.sampled_from("fqjxzvkaeTQJ',1 ")))
+def test_words_cut_between_letters_encode_as_the_whole_word(text):
+    assert by_fragments(text) == whole(text)
+
+
+def test_parts_of_words_are_encoded_once():
+    assert {"fq", "jx"} <= set(letter_cuts(WHOLE)) and "th" not in letter_cuts(WHOLE)
+    PARTS.forget()
+    assert by_fragments("halfquiet HALFqueen halfqjx") == whole("halfquiet HALFqueen halfqjx")
+    assert set(PARTS.starts) == {"half", "HALF", "q", "j"}
+
+
 def test_special_strings_and_contractions():
     for text in ["a<|endoftext|>b we'll I'm 's", "<|start oftext|> <|startoftext|>", "ΟΔΟΣ ΟΔΟΣ. ​ \xa0 x", "don' t"]:
         assert by_fragments(text) == whole(text)
