@@ -9,7 +9,7 @@ from cinelytics.functions.payload import parse_payload, typed_payload_fields
 from cinelytics.functions.text import movie_from_file_name, parse_review_rating, strip_one_line_break
 from cinelytics.operators.dedupe import keep_greatest
 from cinelytics.operators.joins import salted_join
-from cinelytics.sinks.batch import write_partitioned
+from cinelytics.sinks.batch import write_many_folders, write_partitioned
 from cinelytics.sources.csv_text import split_csv_texts
 from cinelytics.sources.tables import read_catalog_csv, read_review_files, read_stored_reviews
 
@@ -172,7 +172,7 @@ def load_review_texts(files: DataFrame, dst: str, quarantine_path: str) -> None:
     """
     rows, broken = split_csv_texts(files, ["username", "rating", "title", "review"])
     broken.write.mode("overwrite").parquet(quarantine_path)
-    write_partitioned(ingest_reviews(rows), dst, "movie")
+    write_many_folders(ingest_reviews(rows), dst, "movie")
 
 
 def merge_review_delivery(stored: DataFrame, delivery: DataFrame) -> DataFrame:

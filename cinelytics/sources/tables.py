@@ -68,8 +68,22 @@ def _read_partitioned(
 ) -> DataFrame:
     """A stored table with all its columns, the partition column typed as declared instead of guessed from folder names.
 
-    With ``columns`` given, the table's folders are listed once, not twice.
+    With ``columns`` given, the table's folders are listed once, not twice. Spark would
+    list each folder in a task of its own, which takes longer than the listing itself, so
+    each core gets a few tasks with many folders.
     """
+    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(listing)
+    spark.conf.set(listing, min(int(before), 4 * spark.sparkContext.defaultParallelism))
+    try:
+        return _load_partitioned(spark, path, fmt, declared, partition, columns)
+    finally:
+        spark.conf.set(listing, before)
+
+
+def _load_partitioned(
+    spark: SparkSession, path: str, fmt: str, declared: StructType, partition: str, columns: StructType | None
+) -> DataFrame:
     try:
         stored = columns or (spark.read.format(fmt).load(path).schema if fmt != "csv" else declared)
     except AnalysisException as error:
