@@ -45,3 +45,17 @@ def test_one_component_of_many_movies(spark):
     assert found.pop(9000) == (9000, 1, 1)
     found.pop(9001, None)
     assert set(found.values()) == {(1, len(found), 50)}
+
+
+def test_user_genre_preferences_adds_tasks_with_the_reviews(spark):
+    """A task's memory stays bounded: twice the reviews are joined by twice the tasks."""
+    catalog = spark.createDataFrame([("A", 2001, "Drama, War")], "name string, year int, genres string")
+
+    def joining(n: int) -> tuple[str, list]:
+        reviews = spark.range(n).selectExpr("'A 2001' as movie", "concat('u', id % 7) as username", "int(id % 10) as rating")
+        report = review_reports.user_genre_preferences(reviews, catalog, reviews_per_task=20)
+        return report._jdf.queryExecution().toString(), report.collect()
+
+    for n, tasks in ((1000, 50), (2000, 100)):
+        plan, rows = joining(n)
+        assert f", {tasks})" in plan and sum(r.rated for r in rows) == 2 * n
