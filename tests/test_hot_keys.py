@@ -49,7 +49,7 @@ def test_one_component_of_many_movies(spark):
 
 def test_user_genre_preferences_adds_tasks_with_the_reviews(spark):
     """A task's memory stays bounded: twice the reviews are joined by twice the tasks."""
-    catalog = spark.createDataFrame([("A", 2001, "Drama, War")], "name string, year int, genres string")
+    catalog = spark.createDataFrame([("A", 2001, "Drama; War")], "name string, year int, genres string")
 
     def joining(n: int) -> tuple[str, list]:
         reviews = spark.range(n).selectExpr("'A 2001' as movie", "concat('u', id % 7) as username", "int(id % 10) as rating")
