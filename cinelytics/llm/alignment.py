@@ -9,8 +9,9 @@ distinct text is encoded and aligned once and counts as often as it occurs.
 import hashlib
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,32 +32,6 @@ PACKED = {"parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary":
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-def align(a: Sequence[int], b: Sequence[int], bytes_a: Sequence[int], bytes_b: Sequence[int]) -> tuple[str, list[tuple[int, int]]]:
-    """Groups and links of two token sequences over the same bytes.
-
-    A group ends where tokens of both end; ``1,2|3;4|5`` has two. A link is a pair
-    of tokens that share a byte.
-    """
-    groups, links = [], []
-    i = j = first_i = first_j = 0
-    end_a, end_b = bytes_a[0], bytes_b[0]
-    while True:
-        links.append((a[i], b[j]))
-        together = end_a == end_b
-        if together:
-            groups.append(f"{','.join(map(str, a[first_i : i + 1]))}|{','.join(map(str, b[first_j : j + 1]))}")
-            first_i, first_j = i + 1, j + 1
-            if first_i == len(a):
-                return ";".join(groups), links
-        a_ends = end_a <= end_b
-        if together or not a_ends:
-            j += 1
-            end_b += bytes_b[j]
-        if a_ends:
-            i += 1
-            end_a += bytes_a[i]
-
-
 class Aligner:
     """Aligns texts word by word and remembers the words it has met.
 
@@ -71,9 +46,17 @@ class Aligner:
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         self.b = SentencePieceProcessor(model_proto=model)
         alphabet = byte_alphabet()
-        self.bytes_a = {i: bytes(alphabet[c] for c in t) for t, i in self.a.get_vocab(with_added_tokens=False).items() if set(t) <= set(alphabet)}
+        # Ids whose entry has no bytes get one that stands in no text.
+        vocabulary = self.a.get_vocab(with_added_tokens=True)
+        self.bytes_a = [b"\xff"] * (max(vocabulary.values()) + 1)
+        for token, i in self.a.get_vocab(with_added_tokens=False).items():
+            if set(token) <= set(alphabet):
+                self.bytes_a[i] = bytes(alphabet[c] for c in token)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.lengths = [np.array([*map(len, entries)]) for entries in (self.bytes_a, self.bytes_b)]
+        ids = range(max(len(self.bytes_a), len(self.bytes_b)))
+        self.written = {end: np.array([f"{i}{end}" for i in ids], object) for end in ",|;"}
         joined = any(re.search("[^▁]▁", p) for p in pieces)
         self.words = re.compile("(?!)" if joined else r"(?<=[\w!-~]) (?=[\w!-~])").split
         self.known: dict[str, tuple[str, bytes, int] | None] = {}
@@ -84,14 +67,45 @@ class Aligner:
         if not new:
             return
         encoded = self.a.encode_batch_fast([" " + w for w in new], add_special_tokens=False)
-        for word, a, b in zip(new, encoded, self.b.encode(new, num_threads=1)):
-            parts_a, parts_b = [self.bytes_a.get(i, b"") for i in a.ids], [self.bytes_b[i] for i in b]
-            if b"".join(parts_a) == b"".join(parts_b) == b" " + word.encode():
-                groups, links = align(a.ids, b, [*map(len, parts_a)], [*map(len, parts_b)])
-                pairs = np.array([x * len(self.bytes_b) + y for x, y in links], np.int64)
-                self.known[word] = groups, pairs.tobytes(), len(a.ids)
+        whole, tokens_a, tokens_b = [], [], []
+        for word, found, b in zip(new, encoded, self.b.encode(new, num_threads=1)):
+            a = found.ids
+            if b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b)) == b" " + word.encode():
+                whole.append(word)
+                tokens_a.append(a)
+                tokens_b.append(b)
             else:
                 self.known[word] = None
+        if whole:
+            self.known.update(zip(whole, self.align(tokens_a, tokens_b)))
+
+    def align(self, tokens_a: list[list[int]], tokens_b: list[list[int]]) -> Iterator[tuple[str, bytes, int]]:
+        """Groups, links and number of A tokens of each word, from its tokens by A and by B.
+
+        A group ends where tokens of both end; ``1,2|3;4|5`` has two. A link is a pair of
+        tokens that share a byte, so there is one up to every byte where a token ends. All
+        words are laid end to end and aligned at once.
+        """
+        counts = [np.array([*map(len, tokens)]) for tokens in (tokens_a, tokens_b)]
+        a, b = (np.fromiter(chain.from_iterable(t), np.int64, n.sum()) for t, n in zip((tokens_a, tokens_b), counts))
+        end_a, end_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
+        ends, shared = np.union1d(end_a, end_b), np.intersect1d(end_a, end_b, assume_unique=True)
+        links = a[np.searchsorted(end_a, ends)] * len(self.bytes_b) + b[np.searchsorted(end_b, ends)]
+
+        # Each group is written as its A tokens, then its B tokens.
+        group_a, group_b = np.searchsorted(shared, end_a), np.searchsorted(shared, end_b)
+        before_a = np.concatenate([[0], np.searchsorted(end_b, shared, "right")])[group_a]
+        before_b = np.searchsorted(end_a, shared, "right")[group_b]
+        texts = np.empty(len(a) + len(b), object)
+        texts[np.arange(len(a)) + before_a] = np.where(shared[group_a] == end_a, self.written["|"][a], self.written[","][a])
+        texts[np.arange(len(b)) + before_b] = np.where(shared[group_b] == end_b, self.written[";"][b], self.written[","][b])
+
+        parts, pairs, text_at, pair_at = texts.tolist(), links.tobytes(), 0, 0
+        text_ends = np.cumsum(counts[0] + counts[1]).tolist()
+        pair_ends = (8 * np.searchsorted(ends, end_a[np.cumsum(counts[0]) - 1], "right")).tolist()
+        for n_a, text_end, pair_end in zip(counts[0].tolist(), text_ends, pair_ends):
+            yield "".join(parts[text_at:text_end])[:-1], pairs[pair_at:pair_end], n_a
+            text_at, pair_at = text_end, pair_end
 
     def aligned(self, texts: list[str]) -> Iterator[tuple[str, np.ndarray, int]]:
         """Groups, pair numbers of all links and number of A tokens of each text."""

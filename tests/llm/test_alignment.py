@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from cinelytics.llm.alignment import tokenizer_links
+from cinelytics.llm.alignment import Aligner, tokenizer_links
 from cinelytics.llm.bpe import byte_alphabet, tokenizer_file
 
 
@@ -68,3 +68,17 @@ def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     links, table = tokenizer_links(none, *(os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
     assert links.count() == table.count() == 0
+
+
+def test_words_aligned_together_equal_words_aligned_alone():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as a, open(tokenizer_file("piece_bpe_32k.model"), "rb") as b:
+        aligner = Aligner(a.read(), b.read())
+    words = ["a", "strawberries", "été", "映画", "🙂x", "qzxvkjwq", "</s>"]
+    tokens_a = [aligner.a.encode(" " + w, add_special_tokens=False).ids for w in words]
+    tokens_b = aligner.b.encode(words)
+    together = list(aligner.align(tokens_a, tokens_b))
+    assert together == [next(aligner.align([x], [y])) for x, y in zip(tokens_a, tokens_b)]
+    for (groups, pairs, n_a), x, y in zip(together, tokens_a, tokens_b):
+        sides = [group.split("|") for group in groups.split(";")]
+        assert [",".join(side) for side in zip(*sides)] == [",".join(map(str, t)) for t in (x, y)]
+        assert n_a == len(x) and len(pairs) == 8 * (len(x) + len(y) - len(sides))
