@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from cinelytics.llm.bpe import byte_alphabet
+from cinelytics.llm.bpe import SETTLED, byte_alphabet, rank_encoder
 from cinelytics.llm.text import join_counted, stored
 
 #: Aligned words that a worker remembers; with 400 bytes each, about 80 MB.
 REMEMBERED = 200_000
+#: New words that are encoded as one text.
+JOINED = 500
 #: Pairs of ids that are looked up in one pass over the texts: 100 MB in each worker.
 PAIRS_AT_ONCE = 4_000_000
 #: Parquet settings for sorted numbers: their differences take a third of the space.
@@ -44,6 +46,7 @@ class Aligner:
         self.a.no_truncation()
         self.a.no_padding()
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.fast_a = rank_encoder(definition)
         self.b = SentencePieceProcessor(model_proto=model)
         alphabet = byte_alphabet()
         # Ids whose entry has no bytes get one that stands in no text.
@@ -55,64 +58,107 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.lengths = [np.array([*map(len, entries)]) for entries in (self.bytes_a, self.bytes_b)]
-        ids = range(max(len(self.bytes_a), len(self.bytes_b)))
-        self.written = {end: np.array([f"{i}{end}" for i in ids], object) for end in ",|;"}
+        self.size = max(len(self.bytes_a), len(self.bytes_b))
+        #: Every id as written before another of its side, at the end of A's side, of a group and of a word.
+        self.written = np.array([f"{i}{end}" for end in ",|;\n" for i in range(self.size)], object)
         joined = any(re.search("[^▁]▁", p) for p in pieces)
-        self.words = re.compile("(?!)" if joined else r"(?<=[\w!-~]) (?=[\w!-~])").split
+        visible = r"[\w!-~]"
+        self.words = re.compile("(?!)" if joined else f"(?<={visible}) (?={visible})").split
+        self.joins = re.compile("(?!)" if joined else f"{visible}(.*{visible})?", re.S).fullmatch
         self.known: dict[str, tuple[str, bytes, int] | None] = {}
 
+    def split(self, texts: list[str]) -> tuple[list[list[str]], set[str]]:
+        """The parts of each text that may be encoded alone, none for an empty one, and all distinct parts."""
+        split = [t.split(" ") if t else [] for t in texts]
+        distinct = set().union(*split)
+        odd = {w for w in distinct if not self.joins(w)}
+        if odd:  # some spaces in their texts are no places to cut
+            distinct -= odd
+            for i, words in enumerate(split):
+                if not odd.isdisjoint(words):
+                    split[i] = self.words(texts[i])
+                    distinct.update(split[i])
+        return split, distinct
+
     def learn(self, words: set[str]) -> None:
-        """Align new words; those whose tokens do not give their bytes back become None."""
-        new = list(words.difference(self.known))
-        if not new:
-            return
-        encoded = self.a.encode_batch_fast([" " + w for w in new], add_special_tokens=False)
-        whole, tokens_a, tokens_b = [], [], []
-        for word, found, b in zip(new, encoded, self.b.encode(new, num_threads=1)):
-            a = found.ids
-            if b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b)) == b" " + word.encode():
-                whole.append(word)
+        """Align new words; those whose tokens do not give their bytes back become None.
+
+        Words that may be cut from their neighbours are encoded many at a time, as one
+        text: a call for each would take longer than its tokens.
+        """
+        together, alone = {True: [], False: []}, []
+        for word in words.difference(self.known):
+            if self.joins(word):
+                together[word.isascii() or SETTLED.fullmatch(word) is not None].append(word)
+            else:
+                alone.append([word])
+        failed = self._learn([some[i : i + JOINED] for some in together.values() for i in range(0, len(some), JOINED)])
+        for (word,) in self._learn(alone + [[w] for part in failed for w in part]):
+            self.known[word] = None
+
+    def _encode_a(self, text: str) -> list[int]:
+        if self.fast_a and SETTLED.fullmatch(text):
+            return self.fast_a.encode_ordinary(text)
+        return self.a.encode(text, add_special_tokens=False).ids
+
+    def _learn(self, parts: list[list[str]]) -> list[list[str]]:
+        """Align the words of each part, encoded as one text; returns the parts whose tokens do not give their bytes back."""
+        texts = [" ".join(part) for part in parts]
+        whole, tokens_a, tokens_b, failed = [], [], [], []
+        for part, text, b in zip(parts, texts, self.b.encode(texts, num_threads=1)):
+            a = self._encode_a(" " + text)
+            if b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b)) == b" " + text.encode():
+                whole += part
                 tokens_a.append(a)
                 tokens_b.append(b)
             else:
-                self.known[word] = None
+                failed.append(part)
         if whole:
-            self.known.update(zip(whole, self.align(tokens_a, tokens_b)))
+            ends = np.cumsum([len(w.encode()) + 1 for w in whole])
+            self.known.update(zip(whole, self._aligned_words(*map(_flat, (tokens_a, tokens_b)), ends)))
+        return failed
 
     def align(self, tokens_a: list[list[int]], tokens_b: list[list[int]]) -> Iterator[tuple[str, bytes, int]]:
         """Groups, links and number of A tokens of each word, from its tokens by A and by B.
 
         A group ends where tokens of both end; ``1,2|3;4|5`` has two. A link is a pair of
-        tokens that share a byte, so there is one up to every byte where a token ends. All
-        words are laid end to end and aligned at once.
+        tokens that share a byte, so there is one up to every byte where a token ends.
         """
-        counts = [np.array([*map(len, tokens)]) for tokens in (tokens_a, tokens_b)]
-        a, b = (np.fromiter(chain.from_iterable(t), np.int64, n.sum()) for t, n in zip((tokens_a, tokens_b), counts))
+        a = _flat(tokens_a)
+        return self._aligned_words(a, _flat(tokens_b), np.cumsum(self.lengths[0][a])[np.cumsum([*map(len, tokens_a)]) - 1])
+
+    def _aligned_words(self, a: np.ndarray, b: np.ndarray, word_ends: np.ndarray) -> Iterator[tuple[str, bytes, int]]:
+        """What :meth:`align` gives, for words laid end to end whose last bytes are at ``word_ends``."""
         end_a, end_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
-        ends, shared = np.union1d(end_a, end_b), np.intersect1d(end_a, end_b, assume_unique=True)
-        links = a[np.searchsorted(end_a, ends)] * len(self.bytes_b) + b[np.searchsorted(end_b, ends)]
+        ends_a, ends_b = np.zeros((2, word_ends[-1] + 1), bool)  # whether a token ends at a byte, counted from 1
+        ends_a[end_a] = ends_b[end_b] = True
+        ended_a, ended_b = np.cumsum(ends_a), np.cumsum(ends_b)  # tokens that end up to a byte
+        ends, shared = np.flatnonzero(ends_a | ends_b), np.flatnonzero(ends_a & ends_b)
+        links = a[ended_a[ends - 1]] * len(self.bytes_b) + b[ended_b[ends - 1]]
 
         # Each group is written as its A tokens, then its B tokens.
-        group_a, group_b = np.searchsorted(shared, end_a), np.searchsorted(shared, end_b)
-        before_a = np.concatenate([[0], np.searchsorted(end_b, shared, "right")])[group_a]
-        before_b = np.searchsorted(end_a, shared, "right")[group_b]
+        groups_a, groups_b = (np.diff(ended[shared], prepend=0) for ended in (ended_a, ended_b))
+        before_a = np.repeat(ended_b[shared] - groups_b, groups_a)
+        before_b = np.repeat(ended_a[shared], groups_b)
         texts = np.empty(len(a) + len(b), object)
-        texts[np.arange(len(a)) + before_a] = np.where(shared[group_a] == end_a, self.written["|"][a], self.written[","][a])
-        texts[np.arange(len(b)) + before_b] = np.where(shared[group_b] == end_b, self.written[";"][b], self.written[","][b])
-
-        parts, pairs, text_at, pair_at = texts.tolist(), links.tobytes(), 0, 0
-        text_ends = np.cumsum(counts[0] + counts[1]).tolist()
-        pair_ends = (8 * np.searchsorted(ends, end_a[np.cumsum(counts[0]) - 1], "right")).tolist()
-        for n_a, text_end, pair_end in zip(counts[0].tolist(), text_ends, pair_ends):
-            yield "".join(parts[text_at:text_end])[:-1], pairs[pair_at:pair_end], n_a
-            text_at, pair_at = text_end, pair_end
+        texts[np.arange(len(a)) + before_a] = self.written[a + np.where(ends_b[end_a], self.size, 0)]
+        after_b = np.where(ends_a[end_b], 2 * self.size, 0)
+        after_b[ended_b[word_ends] - 1] = 3 * self.size
+        texts[np.arange(len(b)) + before_b] = self.written[b + after_b]
+
+        pairs, pair_at = links.tobytes(), 0
+        pair_ends = 8 * np.cumsum(ends_a | ends_b)[word_ends]
+        counts = np.diff(ended_a[word_ends], prepend=0)
+        for groups, n_a, pair_end in zip("".join(texts.tolist()).split("\n"), counts.tolist(), pair_ends.tolist()):
+            yield groups, pairs[pair_at:pair_end], n_a
+            pair_at = pair_end
 
     def aligned(self, texts: list[str]) -> Iterator[tuple[str, np.ndarray, int]]:
         """Groups, pair numbers of all links and number of A tokens of each text."""
-        split = [self.words(t) if t else [] for t in texts]
+        split, distinct = self.split(texts)
         if len(self.known) > REMEMBERED:
             self.known = {}
-        self.learn(set().union(*split))
+        self.learn(distinct)
         for words in split:
             found = [self.known[w] for w in words]
             if found and None not in found:
@@ -122,6 +168,10 @@ class Aligner:
                 yield "", np.array([], np.int64), 0
 
 
+def _flat(tokens: list[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(tokens), np.int64, sum(map(len, tokens)))
+
+
 @lru_cache(2)
 def _aligner(definition: str, model: bytes) -> Aligner:
     """One aligner per Python worker: the words it knows serve later tasks too."""
@@ -133,7 +183,7 @@ def _lists(values: list[np.ndarray], kind: type) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*values, np.array([], kind)]).astype(kind)))
 
 
-def _pieces(batch: pa.RecordBatch, rows: int = 200) -> Iterator[pa.RecordBatch]:
+def _pieces(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
     for at in range(0, batch.num_rows, rows):
         yield batch.slice(at, rows)
 

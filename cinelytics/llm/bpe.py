@@ -18,6 +18,7 @@ from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
@@ -27,6 +28,11 @@ REMEMBERED_BYTES = 100_000_000
 #: What one takes beside its characters: two entries in tables and the headers of key, ids and decoded text.
 BYTES_EACH = 350
 
+#: What byte-level vocabularies encode separately.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Texts of Latin letters and signs, whose classes are the same in all Unicode versions in use.
+SETTLED = re.compile(r"[\0-\u024f]*")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to TOKENIZER_DIR."""
@@ -44,6 +50,31 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def rank_encoder(definition: str) -> tiktoken.Encoding | None:
+    """A byte-level BPE definition for tiktoken, which encodes new words several times faster.
+
+    None where tiktoken could give other ids: it knows no normalizer and no other
+    settings, and merges in the order of the ids. Its tables of letters may be of another
+    Unicode version, so give it only characters that :data:`SETTLED` matches.
+    """
+    loaded = json.loads(definition)
+    model, before, alphabet = loaded["model"], loaded["pre_tokenizer"] or {}, byte_alphabet()
+    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model.get("merges", [])]
+    ids = [model["vocab"][token] for token in merged]
+    settings = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if (
+        loaded["normalizer"]
+        or (before.get("type"), before.get("add_prefix_space"), before.get("use_regex", True)) != ("ByteLevel", False, True)
+        or any(model.get(s) for s in settings)
+        or not all(t["special"] for t in loaded["added_tokens"])
+        or not set(alphabet) <= set(model["vocab"])
+        or any(a >= b for a, b in zip(ids, ids[1:]))
+    ):
+        return None
+    ranks = {bytes(alphabet[c] for c in token): model["vocab"][token] for token in [*alphabet, *merged]}
+    return tiktoken.Encoding("byte_bpe", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+
+
 def certain_cuts(tokenizer: Tokenizer, word_end: str = "</w>") -> str:
     """The characters around which every text may be cut.
 

@@ -1,4 +1,5 @@
 import hashlib
+import json
 import os
 import random
 from collections import Counter, defaultdict
@@ -7,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cinelytics.llm.alignment import Aligner, tokenizer_links
-from cinelytics.llm.bpe import byte_alphabet, tokenizer_file
+from cinelytics.llm.bpe import byte_alphabet, rank_encoder, tokenizer_file
 
 
 def plain_alignment(text, a, b):
@@ -82,3 +83,37 @@ def test_words_aligned_together_equal_words_aligned_alone():
         sides = [group.split("|") for group in groups.split(";")]
         assert [",".join(side) for side in zip(*sides)] == [",".join(map(str, t)) for t in (x, y)]
         assert n_a == len(x) and len(pairs) == 8 * (len(x) + len(y) - len(sides))
+
+
+def test_new_words_are_encoded_together():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as a, open(tokenizer_file("piece_bpe_32k.model"), "rb") as b:
+        aligner = Aligner(a.read(), b.read())
+    calls = []
+    encode = aligner._encode_a
+    aligner._encode_a = lambda text: calls.append(text) or encode(text)
+    text = " ".join(f"w{i}x" for i in range(400))
+    # The mark in the last text is not given back by B, which must not spoil its neighbours.
+    texts = [text, text + "映画", "  two  gaps ", "a ▁ b"]
+    found = [(groups, links.tolist(), n_a) for groups, links, n_a in aligner.aligned(texts)]
+    assert len(calls) < 20 + 400 and sum(len(c) > 1000 for c in calls) == 1
+    assert found[0][2] == len(aligner.a.encode(" " + text, add_special_tokens=False).ids)
+    for text, (groups, links, n_a) in zip(texts, found):
+        a_ids, _, plain, pairs = plain_alignment(text, aligner.a, aligner.b)
+        assert (groups, n_a) == (";".join(plain), len(a_ids))
+        assert links == [x * aligner.b.vocab_size() + y for x, y in pairs]
+
+
+def test_rank_encoder_gives_the_same_ids():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    plain, fast = Tokenizer.from_str(definition), rank_encoder(definition)
+    plain.encode_special_tokens = True
+    rng = random.Random(5)
+    entries = [plain.decode([i]) for i in range(0, 50_000, 7)]
+    signs = [chr(c) for c in range(0x250)]
+    texts = ["".join(rng.choices(signs, k=40)) for _ in range(500)] + [c + "s" + c + " " + c for c in signs]
+    texts += [e for e in entries if max(e, default="") < "\u0250"] + ["I'll <|endoftext|> don't", "a \n\n  b\t "]
+    assert [fast.encode_ordinary(t) for t in texts] == [f.ids for f in plain.encode_batch(texts, add_special_tokens=False)]
+
+    for change in ({"normalizer": {"type": "Lowercase"}}, {"pre_tokenizer": None}):
+        assert rank_encoder(json.dumps(json.loads(definition) | change)) is None
